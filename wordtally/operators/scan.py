@@ -9,8 +9,9 @@ partitions gets a carry-in: the count or maximum of its rows there.  The
 carry table has at most one row per partition, so broadcasting it is safe
 at any data size.
 
-Both the local scan and the per-partition summary read one range shuffle;
-Spark reuses the exchange, so partition ids agree between them.
+The per-partition summary is computed from the scan's own output, so both
+branches of the plan sit on the same range exchange, which Spark reuses:
+partition ids and range bounds agree between them.
 """
 
 from __future__ import annotations
@@ -49,13 +50,13 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def _carry(ranged: DataFrame, keys: Sequence[str], last_value: Column, combine: str) -> DataFrame:
+def _carry(local: DataFrame, keys: Sequence[str], last_value: Column, combine: str) -> DataFrame:
     """Per partition: its first key and the combined value of that key in earlier partitions."""
-    bounds = ranged.groupBy(_PID).agg(
+    bounds = local.groupBy(_PID).agg(
         F.min(_key(keys)).alias("first_key"), F.max(_key(keys)).alias("last_key")
     )
     last_run = (
-        ranged.join(F.broadcast(bounds), _PID)
+        local.join(F.broadcast(bounds), _PID)
         .where(_key(keys) == F.col("last_key"))
         .groupBy(_PID)
         .agg(last_value.alias("last_value"))
@@ -110,7 +111,7 @@ def running_count(
     ranged = _ranged(df, keys, order, partitions)
     schema = StructType(ranged.schema.fields + [StructField(out, LongType(), False)])
     local = ranged.mapInPandas(_count_scan(list(keys), out), schema)
-    carry = _carry(ranged, keys, F.count(F.lit(1)), "sum")
+    carry = _carry(local, keys, F.max(out), "sum")
     return (
         local.join(F.broadcast(carry), _PID)
         .withColumn(
@@ -160,7 +161,7 @@ def prior_max(
     ranged = _ranged(df, keys, order, partitions)
     schema = StructType(ranged.schema.fields + [StructField(out, LongType(), True)])
     local = ranged.mapInPandas(_prior_max_scan(list(keys), value, out), schema)
-    carry = _carry(ranged, keys, F.max(value), "max")
+    carry = _carry(local, keys, F.max(value), "max")
     return (
         local.join(F.broadcast(carry), _PID)
         .withColumn(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 
 import time
+from datetime import datetime
 from collections.abc import Iterator
 
 import pandas as pd
@@ -77,8 +78,25 @@ def processing_time_counts(tokens: DataFrame, size_ms: int) -> DataFrame:
     )
 
 
-def run_until_fired(tokens: DataFrame, out: str, checkpoint: str, size_ms: int, trigger: str = "1 second", idle_s: float | None = None):
-    """Run the timer-fired counts until the input is processed and its windows have fired."""
+def _epoch(iso: str) -> float:
+    return datetime.fromisoformat(iso.replace("Z", "+00:00")).timestamp()
+
+
+def run_until_fired(
+    tokens: DataFrame,
+    out: str,
+    checkpoint: str,
+    size_ms: int,
+    trigger: str = "1 second",
+    idle_s: float | None = None,
+    timeout_s: float = 600.0,
+):
+    """Run the timer-fired counts until the input is processed and its windows have fired.
+
+    Timers keep the query busy with no-data batches, so instead of waiting
+    for it to go idle this waits until the source has no more data, then for
+    the open windows to end and fire.
+    """
     query = (
         processing_time_counts(tokens, size_ms)
         .writeStream.format("parquet")
@@ -87,10 +105,24 @@ def run_until_fired(tokens: DataFrame, out: str, checkpoint: str, size_ms: int,
         .trigger(processingTime=trigger)
         .start(out)
     )
+    deadline = time.monotonic() + timeout_s
     try:
-        query.processAllAvailable()
-        time.sleep(idle_s if idle_s is not None else 2 * size_ms / 1000 + 3)
-        query.processAllAvailable()
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            if query.lastProgress is not None and not query.status["isDataAvailable"]:
+                break
+            time.sleep(0.5)
+        # Every row was stamped before now, so its window ends by fire_at; wait for a
+        # batch that ran after that moment, which has fired all those timers.
+        fire_at = time.time() + size_ms / 1000 + (idle_s or 0)
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            progress = query.lastProgress
+            if progress is not None and _epoch(progress["timestamp"]) > fire_at:
+                break
+            time.sleep(0.5)
     finally:
         query.stop()
     return query
