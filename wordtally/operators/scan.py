@@ -9,9 +9,10 @@ partitions gets a carry-in: the count or maximum of its rows there.  The
 carry table has at most one row per partition, so broadcasting it is safe
 at any data size.
 
-The per-partition summary is computed from the scan's own output, so both
-branches of the plan sit on the same range exchange, which Spark reuses:
-partition ids and range bounds agree between them.
+The range-partitioned rows, with their partition id as a column, are
+checkpointed to the shared checkpoint folder, so the scan and the
+per-partition summary read the very same partitions, and a lost executor
+costs a re-read rather than a new, different range split.
 """
 
 from __future__ import annotations
@@ -36,14 +37,25 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _ensure_checkpoint_dir(df: DataFrame) -> None:
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(root)
+
+
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
     cols = [*keys, *order]
     n = _partitions(df, partitions)
-    return (
+    _ensure_checkpoint_dir(df)
+    ranged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_PID, F.spark_partition_id())
     )
+    return ranged.checkpoint(eager=True)
 
 
 def _key(keys: Sequence[str]) -> Column:
