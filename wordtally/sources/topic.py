@@ -71,27 +71,35 @@ def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+# Columns the jobs use after de-duplication.
+RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "value")
+
+
 def distinct_records(
     records: DataFrame,
     topics: Iterable[str] | None = None,
     watermark: str | None = None,
+    columns: Iterable[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """Keep each (topic, partition, offset) once, optionally only of ``topics``.
 
-    The topic filter runs first so it reaches the scan.  In batch this is one
-    hash aggregate on the record id, with map-side de-duplication before the
-    shuffle.  On a stream, ``watermark`` (for example ``"1 hour"``) bounds the
-    de-duplication state: copies share their timestamp, so the timestamp joins
-    the key and state older than the watermark is dropped.  Without it the
-    state keeps every record id seen.
+    The topic filter runs first so it reaches the scan.  Copies of a record
+    are identical, so in batch a ``distinct`` over ``columns`` keeps one: a
+    hash aggregate whose keys may be binary, with map-side de-duplication
+    before the shuffle (an aggregate keeping the first value per id would
+    have to sort every record).  On a stream, ``watermark`` (for example
+    ``"1 hour"``) bounds the de-duplication state: copies share their
+    timestamp, so it joins the id, and state older than the watermark is
+    dropped.  Without it the state keeps every record id seen.
     """
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)))
-    if records.isStreaming and watermark:
-        return records.withWatermark("timestamp", watermark).dropDuplicates(
-            RECORD_ID + ["timestamp"]
-        )
-    return records.dropDuplicates(RECORD_ID)
+    if records.isStreaming:
+        if watermark:
+            records = records.withWatermark("timestamp", watermark)
+            return records.dropDuplicates(RECORD_ID + ["timestamp"]).select(*columns)
+        return records.dropDuplicates(RECORD_ID).select(*columns)
+    return records.select(*columns).distinct()
 
 
 def record_lines(records: DataFrame) -> DataFrame:
