@@ -62,13 +62,17 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def _carry(local: DataFrame, keys: Sequence[str], last_value: Column, combine: str) -> DataFrame:
-    """Per partition: its first key and the combined value of that key in earlier partitions."""
-    bounds = local.groupBy(_PID).agg(
+def _carry(ranged: DataFrame, keys: Sequence[str], last_value: Column, combine: str) -> DataFrame:
+    """Per partition: its first key and the combined value of that key in earlier partitions.
+
+    Reads the checkpointed rows directly, in the JVM; the summary has one row
+    per partition.
+    """
+    bounds = ranged.groupBy(_PID).agg(
         F.min(_key(keys)).alias("first_key"), F.max(_key(keys)).alias("last_key")
     )
     last_run = (
-        local.join(F.broadcast(bounds), _PID)
+        ranged.join(F.broadcast(bounds), _PID)
         .where(_key(keys) == F.col("last_key"))
         .groupBy(_PID)
         .agg(last_value.alias("last_value"))
@@ -123,7 +127,7 @@ def running_count(
     ranged = _ranged(df, keys, order, partitions)
     schema = StructType(ranged.schema.fields + [StructField(out, LongType(), False)])
     local = ranged.mapInPandas(_count_scan(list(keys), out), schema)
-    carry = _carry(local, keys, F.max(out), "sum")
+    carry = _carry(ranged, keys, F.count(F.lit(1)), "sum")
     return (
         local.join(F.broadcast(carry), _PID)
         .withColumn(
@@ -173,7 +177,7 @@ def prior_max(
     ranged = _ranged(df, keys, order, partitions)
     schema = StructType(ranged.schema.fields + [StructField(out, LongType(), True)])
     local = ranged.mapInPandas(_prior_max_scan(list(keys), value, out), schema)
-    carry = _carry(local, keys, F.max(value), "max")
+    carry = _carry(ranged, keys, F.max(value), "max")
     return (
         local.join(F.broadcast(carry), _PID)
         .withColumn(
