@@ -14,6 +14,8 @@ BYTE_VALUE = _RANDOM.integers(0, 1 << 63, 256, dtype=U) * U(2) + U(1)
 #: The base of the polynomial, odd so that it has an inverse modulo 2**64.
 BASE = U(0x9E3779B97F4A7C15)
 INVERSE = U(pow(int(BASE), -1, 1 << 64))
+#: Bytes of text worked on at once, so that the intermediate numbers stay in the processor's cache.
+CACHE_BYTES = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256)
@@ -74,6 +76,11 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     Words stand between white space and are compared with A-Z lower-cased. A text with fewer
     words has one shingle of them all, and one without words has none.
     """
+    rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+    return [s for part in parts_by_bytes(rows, "text", CACHE_BYTES) for s in _shingle_sets(part["text"], words)]
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     data, at = text_bytes(texts)
     if not len(data):
         return [np.zeros(0, U)] * len(texts)
@@ -87,13 +94,23 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     sums = prefix_hashes(BYTE_VALUE[LOWER][data])
     word = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts] + (ends - starts).astype(U))
     first = np.searchsorted(starts, at)
-    last = np.repeat(first[1:], np.diff(first))  # for each word, where its text's words end
-    here = np.arange(len(word))
+    padded = np.concatenate([word, np.zeros(words, U)])
     total = np.zeros(len(word), U)
     for k in range(words):
-        have = here + k < last
-        total[have] += word[here[have] + k] * PLACES[k]
+        total += padded[k : k + len(word)] * PLACES[k]
+    last = first[1:] - words + 1
+    short = np.flatnonzero((first[:-1] < first[1:]) & (last <= first[:-1]))
+    for a, b in zip(first[short], first[short + 1], strict=True):
+        total[a] = np.sum(word[a:b] * PLACES[: b - a])
+    last[short] = first[short] + 1
+    last = np.maximum(first[:-1], last)
     total = mix(total)
-    whole = here + words <= last
-    whole[first[:-1][np.diff(first) > 0]] = True  # the only shingle of a short text
-    return [np.unique(total[a:b][whole[a:b]]) for a, b in zip(first, first[1:], strict=False)]
+    return [distinct(total[a:b]) for a, b in zip(first, last, strict=False)]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; faster than NumPy's own for short arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]

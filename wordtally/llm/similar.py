@@ -26,7 +26,7 @@ from wordtally.llm.hashing import PLACES, U, mix, parts_by_bytes, shingle_sets
 from wordtally.sources.tables import read_table
 
 #: Texts are hashed in pieces of about this many bytes.
-PART = 4 << 20
+PART = 2 << 20
 #: A shingle in this many documents is frequent and ordered after the others.
 FREQUENT = 20
 #: Slots of the table of frequent shingles.
