@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from wordtally.llm.blobs import bucket, buckets_of, marked, pack, unpack
 from wordtally.llm.components import connected_components
 from wordtally.llm.hashing import PLACES, U, mix, parts_by_bytes, shingle_sets
 from wordtally.sources.tables import read_table
@@ -47,24 +48,6 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles ^ PLACES[0])) + U(len(shingles))], U))[0] & ~U(1))
 
 
-def _bucket(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    return ((shingles >> U(32)) * U(buckets)) >> U(32)
-
-
-def _blobs(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with its values of every column as bytes."""
-    order = np.argsort(buckets, kind="stable")
-    names, starts = np.unique(buckets[order], return_index=True)
-    ends = [*starts[1:], len(order)]
-    cut = lambda c: pa.array([c[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names.astype(np.int64)), *map(cut, columns.values())], names=["bucket", *columns])
-
-
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
-
-
 def describe_sets(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id (equal for equal sets) of every document."""
 
@@ -94,11 +77,11 @@ def frequent_slots(documents: DataFrame, buckets: int) -> bytes:
             for part in parts_by_bytes(batch, "text", 2 * PART):
                 found = np.concatenate(shingle_sets(part["text"]))
                 found, counts = np.unique(found[found < U(1 << 63)], return_counts=True)
-                yield _blobs(_bucket(found * U(2), buckets), hashes=found.astype(np.uint32),
+                yield pack(bucket(found * U(2), buckets), hashes=found.astype(np.uint32),
                              counts=np.minimum(counts, 65535).astype(np.uint16))
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, counts = _joined(table, "hashes", np.uint32), _joined(table, "counts", np.uint16)
+        hashes, counts = unpack(table, "hashes", np.uint32), unpack(table, "counts", np.uint16)
         hashes, back = np.unique(hashes, return_inverse=True)
         counts = np.bincount(back, counts).astype(np.int64)
         often = counts >= FREQUENT
@@ -138,16 +121,14 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
 
     common is null for small sets, which meet on pairs of shingles.
     """
-    spark = documents.sparkSession
-    table = spark.sparkContext.broadcast(frequent)
+    table = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.unpackbits(np.frombuffer(table.value, np.uint8)).view(bool)
         for batch in batches:
             for part in parts_by_bytes(batch, "text", 2 * PART):
                 keys, owners = [], []
-                for shingles in {_set_id(s): s for s in shingle_sets(part["text"]) if len(s) > 2}.items():
-                    owner, found = shingles
+                for owner, found in {_set_id(s): s for s in shingle_sets(part["text"]) if len(s) > 2}.items():
                     n = len(found)
                     late = often[(found & U(SLOTS - 1)).astype(np.int64)] & (found < U(1 << 63))
                     found = np.concatenate([found[~late], found[late]])
@@ -162,10 +143,10 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
                         owners.append(np.full(len(head), owner | (n >= boundary), U))
                 if keys:
                     keys = np.concatenate(keys)
-                    yield _blobs(_bucket(keys, buckets), keys=keys.astype(np.uint32), owners=np.concatenate(owners))
+                    yield pack(bucket(keys, buckets), keys=keys.astype(np.uint32), owners=np.concatenate(owners))
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, owners = _joined(table, "keys", np.uint32), _joined(table, "owners", U)
+        keys, owners = unpack(table, "keys", np.uint32), unpack(table, "owners", U)
         order = np.lexsort((owners, keys))
         keys, owners = keys[order], owners[order]
         new = np.ones(len(keys), bool)
@@ -207,26 +188,9 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
 
 
 def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``ids``, joined with its other columns.
-
-    A table of bits, of fixed size, sorts out most other rows first, so that few texts move.
-    """
-    slots = 1 << 22
-    slot = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(slots))
-    bits = np.zeros(slots, bool)
-    used = ids.select(slot("doc_id").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    bits[used] = True
-    table = documents.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(np.frombuffer(table.value, np.uint8)).view(bool)
-        for batch in batches:
-            kept = batch.filter(pa.array(wanted[batch["slot"].to_numpy()]))
-            if kept.num_rows:
-                yield kept
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text", slot("doc_id").alias("slot"))
-    return rows.where("doc_id is not null").mapInArrow(keep, rows.schema).drop("slot").join(ids, "doc_id")
+    """The documents whose doc_id is in ``ids``, joined with its other columns."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return marked(rows, ids, "doc_id").where("marked").drop("marked").join(ids, "doc_id")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -257,8 +221,7 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     link with nothing. Repeated rows come back repeated; a null doc_id is its own component, null.
     Other columns are ignored.
     """
-    spark = documents.sparkSession
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = buckets_of(documents)
     sets = describe_sets(documents).checkpoint()
     whole = sets.where("n_shingles > 0 and doc_id is not null")
     classes = whole.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
