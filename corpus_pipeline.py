@@ -9,14 +9,37 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtally.llm import mixing, packing
+from wordtally.llm import mixing, packing, quality, repeats, similar
 from wordtally.sources.tables import read_table
 
 
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality model rejects."""
+    return quality.score_quality(docs).where("keep").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return similar.one_of_each_group(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that occur elsewhere as well out of every text."""
+    return _counted(repeats.without_repeats(docs), docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    return _counted(mixing.mixed_documents(docs, mixing.mix_sources(docs)), docs)
+
+
+def _counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Bring n_chars, where there is one, in line with changed texts."""
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +47,13 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-STAGES = [("mix", mix), ("pack", pack)]
+STAGES = [
+    ("quality", filter_quality),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeats", cut_repeats),
+    ("mix", mix),
+    ("pack", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

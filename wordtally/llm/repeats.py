@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import decode_utf8
 from wordtally.llm.blobs import bucket, buckets_of, marked, pack, unpack
 from wordtally.llm.hashing import BYTE_VALUE, INVERSE, U, mix, parts_by_bytes, powers, prefix_hashes, text_bytes
 from wordtally.sources.tables import read_table
@@ -182,14 +183,15 @@ def _second_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Cut out every byte that lies in a string of ``length`` bytes found anywhere else as well.
 
     Texts are taken as UTF-8. The other place may be in the same document and may overlap; all
     places lose the string, and all strings are judged on the texts as given. Returns the input's
     rows and columns with kept (the remaining bytes) and spans (removed runs, as an array of start
     and end in bytes), which replace columns of those names. Null and empty texts keep nothing and
-    lose nothing; repeated rows are repeats of each other. ``length`` is even, 65,000 at most.
+    lose nothing; repeated rows are repeats of each other. ``length`` is even, 65,000 at most. With
+    ``whole_characters`` a character that loses a byte goes as a whole.
     """
     buckets = buckets_of(documents)
     keyed = documents.drop("kept", "spans").withColumn("_key", F.xxhash64("doc_id", "text"))
@@ -213,6 +215,9 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                     np.add.at(depth, runs[:, 0], 1)
                     np.add.at(depth, runs[:, 1] + length, -1)
                     gone = np.cumsum(depth)[:-1] > 0
+                    if whole_characters and len(text):
+                        character = np.cumsum((text & 0xC0) != 0x80) - 1
+                        gone = (np.bincount(character, gone) > 0)[character]
                     edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
                     kept.append(text[~gone].tobytes())
                     spans.append([{"start": a, "end": b} for a, b in edges.tolist()])
@@ -229,6 +234,15 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     return found.mapInArrow(cut, clean.schema).union(clean)
 
 
+def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+    """The documents with their texts cut by `remove_repeats`; other columns stay as they are.
+
+    A character that is cut in part goes as a whole. A null text stays null.
+    """
+    text = F.when(F.col("text").isNotNull(), decode_utf8(F.col("kept")))
+    return remove_repeats(documents, length, whole_characters=True).withColumn("text", text).select(documents.columns)
+
+
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What the documents table keeps without its repeated 200-byte passages."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
