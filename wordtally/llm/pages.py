@@ -255,6 +255,18 @@ def train(sentences: list[str], pages: int, rounds: int, seed: int = 0) -> Block
     return model
 
 
+def pooled(chances: np.ndarray, page: list[tuple[str, list[str]]]) -> np.ndarray:
+    """Chances of a page's blocks after each has heard the mean of all blocks with its tag path.
+
+    One odd paragraph of an article then stays with the others.
+    """
+    odds = np.log(chances + 1e-9) - np.log(1 - chances + 1e-9)
+    paths: dict[tuple[str, ...], int] = {}
+    place = np.array([paths.setdefault(tuple(path), len(paths)) for _, path in page])
+    odds += (np.bincount(place, odds) / np.bincount(place))[place]
+    return 1 / (1 + np.exp(-odds))
+
+
 def extract_text(pages: DataFrame, sample: int = 200, made_up: int = 3000, rounds: int = 400) -> DataFrame:
     """Add the main text of every page as column text, one line per block.
 
@@ -277,9 +289,10 @@ def extract_text(pages: DataFrame, sample: int = 200, made_up: int = 3000, round
                 order = sorted((k for k, b in enumerate(read) if b), key=lambda k: len(read[k]))
                 for a in range(0, len(order), 50):
                     group = order[a : a + 50]
-                    found = model.label([[features(b) for b in read[k]] for k in group]) >= 0.5
+                    found = model.label([[features(b) for b in read[k]] for k in group])
                     for column, k in enumerate(group):
-                        texts[k] = "\n".join(b[0] for b, article in zip(read[k], found[:, column], strict=False) if article)
+                        chances = pooled(found[: len(read[k]), column], read[k])
+                        texts[k] = "\n".join(b[0] for b, chance in zip(read[k], chances, strict=True) if chance >= 0.5)
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.drop("text")
