@@ -1,8 +1,8 @@
 """Text quality without labelled data: rough rules vote, and a model learns from their agreement.
 
 Several labellers look at one sign of bad text each and vote good, bad or not at all. Expectation
-maximisation finds how often each is right, and with that how likely each document is good. A
-linear model over hashed word shapes then learns those likelihoods and scores every text.
+maximisation finds how often each votes how on good texts and on each kind of bad ones, and with that
+how likely each document is good. A linear model over hashed word shapes then learns those likelihoods and scores every text.
 """
 
 from __future__ import annotations
@@ -80,22 +80,23 @@ def votes(signs: list[float]) -> str:
 def estimate(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """How likely each vote pattern means a good text, by expectation maximisation.
 
-    Starts from the majority and assumes that labellers err independently of each other.
+    Bad texts are bad in different ways, so there is one kind of bad text per labeller beside the
+    good ones. A text starts out good without a bad vote, else mostly as one of the kinds whose
+    labellers call it bad. Within a kind, labellers are taken to err independently of each other.
     """
     table = np.array([["gb-".index(v) for v in p] for p in patterns])
-    good = np.clip(((table == 0).sum(1) + 0.5) / ((table < 2).sum(1) + 1), 0.05, 0.95)
-    # One clear sign of bad text is telling; most labellers say good by default.
-    good[(table == 1).any(1)] *= 0.3
+    bad = table == 1
+    member = np.column_stack([np.where(bad.any(1), 0.05, 1), bad / np.maximum(bad.sum(1), 1)[:, None]])
+    member /= member.sum(1, keepdims=True)
     for _ in range(rounds):
-        log_odds = np.zeros(len(patterns))
-        for share, side in ((good, 1), (1 - good, -1)):
-            mass = counts * share
-            log_odds += side * np.log(mass.sum() + 1)
-            for labeller in table.T:
-                rates = (np.bincount(labeller, mass, 3) + 1) / (mass.sum() + 3)
-                log_odds += side * np.log(rates[labeller])
-        good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-    return good
+        mass = counts[:, None] * member
+        log_odds = np.tile(np.log(mass.sum(0) + 0.1), (len(table), 1))
+        for labeller in table.T:
+            rates = np.stack([np.bincount(labeller, m, 3) for m in mass.T], 1) + 1
+            log_odds += np.log(rates / rates.sum(0))[labeller]
+        member = np.exp(log_odds - log_odds.max(1, keepdims=True))
+        member /= member.sum(1, keepdims=True)
+    return member[:, 0]
 
 
 def fit(slots: list[np.ndarray], shares: list[np.ndarray], target: np.ndarray, rounds: int = 300) -> np.ndarray:
