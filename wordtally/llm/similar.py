@@ -6,9 +6,10 @@ of those first shingles, large ones (and small against large) on single shingles
 lists. The size that parts them is set by cost: up to it, pairs of shingles are no more numerous
 than the entries of the lists. Pairs that met are then compared word by word.
 
-Equal sets count as one throughout. In a long inverted list not every pair is compared: each set
-is compared with a few others, and after that only sets in different components with each other.
-That finds the same components.
+Only rare shingles have such lists, which are short. Two sets can also link without a common rare
+shingle, if frequent ones make up most of both. Those sets form classes with the same frequent
+shingles. Within a class, a set that links with any other links with the smallest, and sizes alone
+tell; between classes, the smallest of each speaks for the others. Equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ PART = 2 << 20
 FREQUENT = 20
 #: Slots of the table of frequent shingles.
 SLOTS = 1 << 24
-#: Inverted lists up to this length are compared pair by pair.
-SHORT_LIST = 32
-#: Sets of a long list that each other set is first compared with.
+#: Lists of a class from which it is first compared with one other class each.
 PIVOTS = 4
+#: Kinds of rows about sets that meet.
+PAIR, LISTED, MEMBER = 0, 1, 2
+#: A member of a class: its set and its number of frequent shingles.
+MEMBERS = np.dtype([("set", U), ("often", U)])
 
 
 def _first(n: int, percent: int, common: int) -> int:
@@ -64,43 +67,47 @@ def describe_sets(documents: DataFrame) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_id long")
 
 
+def slots_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each shingle in the table of frequent ones, by the lower half of its hash."""
+    low = shingles.astype(np.uint32)
+    return low % np.uint32(SLOTS), (low * np.uint32(0x9E3779B1) >> np.uint32(7)) % np.uint32(SLOTS)
+
+
 def frequent_slots(documents: DataFrame, buckets: int) -> bytes:
     """A bit for each slot of the shingle hashes, set where a frequent shingle falls.
 
-    Counts cover all documents and the lower half of the hashes: a set needs its upper half in
-    front only if most of it is frequent. Wrongly set bits change the order, not the result. The
-    bound doubles until the frequent shingles fill an eighth of the slots at most.
+    Counts cover all documents. Wrongly set bits change the order, not the result. The bound
+    doubles until the frequent shingles fill an eighth of the slots at most.
     """
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts_by_bytes(batch, "text", 2 * PART):
-                found = np.concatenate(shingle_sets(part["text"]))
-                found, counts = np.unique(found[found < U(1 << 63)], return_counts=True)
-                yield pack(bucket(found * U(2), buckets), hashes=found.astype(np.uint32),
-                             counts=np.minimum(counts, 65535).astype(np.uint16))
+                found, counts = np.unique(np.concatenate(shingle_sets(part["text"])), return_counts=True)
+                yield pack(bucket(found, buckets), hashes=found.astype(np.uint32),
+                           counts=np.minimum(counts, 65535).astype(np.uint16))
 
     def count(table: pa.Table) -> pa.Table:
         hashes, counts = unpack(table, "hashes", np.uint32), unpack(table, "counts", np.uint16)
-        hashes, back = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(back, counts).astype(np.int64)
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
+        counts = np.add.reduceat(counts, starts) if len(starts) else counts
         often = counts >= FREQUENT
-        slots, back = np.unique(hashes[often] % SLOTS, return_inverse=True)
-        most = np.zeros(len(slots), np.int64)
-        np.maximum.at(most, back, counts[often])
-        return pa.table({"slot": slots.astype(np.int64), "level": np.log2(most / FREQUENT).astype(np.int64)})
+        return pa.table({"hash": hashes[starts][often].astype(np.int64),
+                         "level": np.log2(counts[often] / FREQUENT).astype(np.int64)})
 
-    slots = (
+    found = (
         documents.select("text").mapInArrow(shed, "bucket long, hashes binary, counts binary")
-        .groupBy("bucket").applyInArrow(count, "slot long, level long")
-        .groupBy("slot").agg(F.max("level").alias("level")).checkpoint()
+        .groupBy("bucket").applyInArrow(count, "hash long, level long").checkpoint()
     )
-    sizes = dict(slots.groupBy("level").count().collect())
+    sizes = dict(found.groupBy("level").count().collect())
     level = 0
-    while sum(n for k, n in sizes.items() if k >= level) > SLOTS // 8:
+    while 2 * sum(n for k, n in sizes.items() if k >= level) > SLOTS // 8:
         level += 1
     bits = np.zeros(SLOTS, bool)
-    bits[slots.where(F.col("level") >= level).select("slot").toPandas()["slot"].to_numpy()] = True
+    for slots in slots_of(found.where(F.col("level") >= level).select("hash").toPandas()["hash"].to_numpy(np.int64)):
+        bits[slots] = True
     return np.packbits(bits).tobytes()
 
 
@@ -117,82 +124,124 @@ def size_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int, buckets: int) -> DataFrame:
-    """Sets that meet: pairs (a, b, common) from short lists, and long lists as (a, list) with b null.
+    """What sets have in common, as rows of three kinds.
 
-    common is null for small sets, which meet on pairs of shingles.
+    PAIR: sets a and b share ``number`` single rare shingles, or a pair of them where that is null.
+    LISTED: class a is in list b. MEMBER: set a is in class b and has ``number`` frequent shingles.
     """
     table = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.unpackbits(np.frombuffer(table.value, np.uint8)).view(bool)
+        bits = np.unpackbits(np.frombuffer(table.value, np.uint8)).view(bool)
+
+        def packed(kind: int, buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+            found = pack(buckets, keys=keys, owners=owners)
+            return found.append_column("kind", pa.array(np.full(found.num_rows, kind, np.int32)))
+
         for batch in batches:
             for part in parts_by_bytes(batch, "text", 2 * PART):
-                keys, owners = [], []
+                keys, owners, listed, classes, members = [], [], [], [], []
                 for owner, found in {_set_id(s): s for s in shingle_sets(part["text"]) if len(s) > 2}.items():
-                    n = len(found)
-                    late = often[(found & U(SLOTS - 1)).astype(np.int64)] & (found < U(1 << 63))
-                    found = np.concatenate([found[~late], found[late]])
+                    n, one, two = len(found), _first(len(found), percent, 1), _first(len(found), percent, 2)
+                    x, y = slots_of(found)
+                    often = bits[x] & bits[y]
+                    rare, often = found[~often], found[often]
+                    few = len(rare) < two
                     if n < boundary:
-                        head = found[: _first(n, percent, 2)]
+                        head = rare[:two]
                         i, j = np.triu_indices(len(head), 1)
                         keys.append(mix(head[i] * PLACES[1] + head[j] * PLACES[2]) | U(1))
                         owners.append(np.full(len(i), owner, U))
-                    if 100 * n >= percent * boundary:
-                        head = found[: _first(n, percent, 1)]
-                        keys.append(head & ~U(1))
-                        owners.append(np.full(len(head), owner | (n >= boundary), U))
+                    if few or 100 * n >= percent * boundary:
+                        keys.append(rare[:one] & ~U(1))
+                        owners.append(np.full(len(rare[:one]), owner | (few or n >= boundary), U))
+                    if len(rare) < one:
+                        classes.append(_set_id(often))
+                        listed.append(often[: one - len(rare)])
+                        members.append((owner, len(often)))
                 if keys:
                     keys = np.concatenate(keys)
-                    yield pack(bucket(keys, buckets), keys=keys.astype(np.uint32), owners=np.concatenate(owners))
+                    yield packed(PAIR, bucket(keys, buckets), keys.astype(np.uint32), np.concatenate(owners))
+                if listed:
+                    classes, lengths, listed = np.array(classes, U), list(map(len, listed)), np.concatenate(listed)
+                    yield packed(LISTED, bucket(listed, buckets), listed.astype(np.uint32), np.repeat(classes, lengths))
+                    yield packed(MEMBER, bucket(classes, buckets), classes, np.array(members, MEMBERS))
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, owners = unpack(table, "keys", np.uint32), unpack(table, "owners", U)
-        order = np.lexsort((owners, keys))
-        keys, owners = keys[order], owners[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-        keys, owners = keys[new], owners[new]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        lengths = np.diff(np.r_[starts, len(keys)])
-        length = np.repeat(lengths, lengths)
-        some = (length > 1) & (length <= SHORT_LIST)
-        k, o = keys[some], owners[some]
-        found = []
-        for step in range(1, SHORT_LIST):
-            a, b = o[:-step], o[step:]
-            # Of small sets, lists of single shingles join only those with a large one.
-            ok = (k[step:] == k[:-step]) & (((k[step:] | a | b) & 1) == 1)
-            found.append(np.stack([a[ok] & ~U(1), b[ok] & ~U(1), k[step:][ok] & 1], 1))
-        found = np.concatenate(found) if len(k) else np.zeros((0, 3), U)
-        found[:, :2].sort(axis=1)
-        found, common = np.unique(found, axis=0, return_counts=True)
-        lists = {}
-        for at in np.flatnonzero(lengths > SHORT_LIST):
-            members = owners[starts[at] : starts[at] + lengths[at]] & ~U(1)
-            lists[_set_id(members)] = members
-        name = np.repeat(np.array(list(lists), U), [len(m) for m in lists.values()])
-        member = np.concatenate([*lists.values(), np.zeros(0, U)])
-        n = len(member)
+        of = lambda kind: table.filter(pa.array(table["kind"].to_numpy() == kind))
+        found, alone = _pairs(*_grouped(of(PAIR)))
+        members = unpack(of(MEMBER), "owners", MEMBERS)
+        groups, lists = _lists(*_grouped(of(LISTED)))
+        join = lambda *columns: np.concatenate(columns).astype(U).view(np.int64)
+        none = np.zeros(len(groups), U)
         return pa.table({
-            "a": np.r_[found[:, 0], member].view(np.int64),
-            "b": pa.array(np.r_[found[:, 1], np.zeros(n, U)].view(np.int64), mask=np.arange(len(found) + n) >= len(found)),
-            "common": pa.array(np.r_[common, np.zeros(n, np.int64)],
-                               mask=np.r_[found[:, 2] == 1, np.ones(n, bool)].astype(bool)),
-            "list": pa.array(np.r_[np.zeros(len(found), U), name].view(np.int64), mask=np.arange(len(found) + n) < len(found)),
+            "kind": np.repeat(np.array([PAIR, LISTED, MEMBER], np.int32), [len(found), len(groups), len(members)]),
+            "a": join(found[:, 0], groups, members["set"]),
+            "b": join(found[:, 1], lists, unpack(of(MEMBER), "keys", U)),
+            "number": pa.array(join(found[:, 2], none, members["often"]), mask=np.r_[~alone, none == 0, members["set"] != members["set"]]),
         })
 
     return (
-        documents.select("text").mapInArrow(shed, "bucket long, keys binary, owners binary")
-        .groupBy("bucket").applyInArrow(meet, "a long, b long, common long, list long")
+        documents.select("text").mapInArrow(shed, "bucket long, keys binary, owners binary, kind int")
+        .groupBy("bucket").applyInArrow(meet, "kind int, a long, b long, number long")
     )
 
 
+def _grouped(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys and owners in order, and where each key starts."""
+    keys, owners = unpack(table, "keys", np.uint32), unpack(table, "owners", U)
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+    keys, owners = keys[new], owners[new]
+    return keys, owners, np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+
+
+def _pairs(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owners a and b with a common key and their number of those; and whether it counts single shingles."""
+    lengths = np.diff(np.r_[starts, len(keys)])
+    some = np.repeat(lengths, lengths) > 1
+    k, o = keys[some], owners[some]
+    found = [np.zeros((0, 3), U)]
+    for step in range(1, lengths.max(initial=0)):
+        a, b = o[:-step], o[step:]
+        # Of other small sets, lists of single shingles join only those with a marked one.
+        ok = (k[step:] == k[:-step]) & (((k[step:] | a | b) & 1) == 1)
+        found.append(np.stack([a[ok] & ~U(1), b[ok] & ~U(1), k[step:][ok] & 1], 1))
+    found = np.concatenate(found)
+    found[:, :2].sort(axis=1)
+    found, common = np.unique(found, axis=0, return_counts=True)
+    alone = found[:, 2] == 0
+    found[:, 2] = common
+    return found, alone
+
+
+def _lists(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members and names of the lists with two members or more; equal lists come once."""
+    if not len(keys):
+        return owners, owners
+    lengths = np.diff(np.r_[starts, len(keys)])
+    names = mix(np.add.reduceat(mix(owners ^ PLACES[0]), starts) + lengths.astype(U))
+    names, first = np.unique(np.where(lengths > 1, names, U(0)), return_index=True)
+    first = first[names != 0]
+    names, starts, lengths = names[names != 0], starts[first], lengths[first]
+    places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    return owners[places], np.repeat(names, lengths)
+
+
 def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``ids``, joined with its other columns."""
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     return marked(rows, ids, "doc_id").where("marked").drop("marked").join(ids, "doc_id")
 
 
+def _texts(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A text of every set in the pairs (a, b)."""
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return _with_ids(documents, classes.join(sets, "set_id").select("doc_id", "set_id")).dropDuplicates(["doc_id"])
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose texts share enough shingles."""
 
@@ -229,47 +278,52 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     met = _meetings(documents, frequent_slots(documents, buckets), boundary, percent, buckets).checkpoint()
 
     size = lambda c, n: classes.select(F.col("set_id").alias(c), F.col("n").alias(n))
-    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    lists = met.where("list is not null").select("a", "list").distinct()
-    in_lists = lists.groupBy("a").agg(F.count(F.lit(1)).alias("lists"))
+    members = met.where(F.col("kind") == MEMBER).select("a", F.col("b").alias("class"), F.col("number").alias("often"))
+    members = members.distinct().join(size("a", "n"), "a").checkpoint()
     # Linked sets share so many of their first shingles that the rest can make up the difference.
     rest = lambda n: F.floor(F.lit(percent) * F.col(n) / 100)
     needed = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     pairs = (
-        met.where("b is not null").groupBy("a", "b").agg(
-            F.sum("common").alias("common"), F.max(F.col("common").isNull()).alias("small"))
-        .join(size("a", "n_a"), "a").join(size("b", "n_b"), "b").where(alike)
-        .join(in_lists, "a", "left")
-        .where(F.col("small") | F.col("lists").isNotNull()
-               | (F.col("common") + F.greatest(rest("n_a"), rest("n_b")) >= needed))
+        met.where(F.col("kind") == PAIR).groupBy("a", "b").agg(
+            F.sum("number").alias("common"), F.max(F.col("number").isNull()).alias("small"))
+        .join(size("a", "n_a"), "a").join(size("b", "n_b"), "b")
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .join(members.select("a", F.lit(True).alias("few_rare")), "a", "left")
+        .where(F.col("small") | F.col("few_rare") | (F.col("common") + F.greatest(rest("n_a"), rest("n_b")) >= needed))
         .select("a", "b")
     )
-    # In long lists every set is first compared with one other set of a few of its lists.
-    pivots = lists.groupBy("list").agg(F.min_by("a", F.xxhash64("a", "list")).alias("b"))
-    few = lists.withColumn("nth", F.row_number().over(W.partitionBy("a").orderBy(F.xxhash64("list"))))
-    tried = few.where(F.col("nth") <= PIVOTS).join(pivots, "list").where("a <> b").select("a", "b")
+    # Sets that share only frequent shingles can link if these suffice.
+    suffice = (100 + percent) * F.least("often", "often_b") >= percent * (F.col("n") + F.col("n_b"))
+    smallest = members.groupBy("class").agg(F.min(F.struct("n", "a", "often")).alias("m")).select(
+        "class", F.col("m.a").alias("b"), F.col("m.n").alias("n_b"), F.col("m.often").alias("often_b"))
+    placed = members.join(smallest, "class").withColumn("same", suffice & (F.col("a") != F.col("b"))).checkpoint()
+    same = placed.where("same").select("a", "b")
+    lists = met.where(F.col("kind") == LISTED).select(F.col("a").alias("class"), F.col("b").alias("list")).distinct()
+    speakers = lists.join(placed.where("not same").select("class", "a", "n", "often", (F.col("a") == F.col("b")).alias("first")), "class")
+    speakers = speakers.checkpoint()
+
+    # Every class is first compared with one other class of a few of its lists.
+    first = speakers.where("first")
+    pivots = first.groupBy("list").agg(F.min_by(F.struct("a", "n", "often"), F.xxhash64("a", "list")).alias("p")).select(
+        "list", F.col("p.a").alias("b"), F.col("p.n").alias("n_b"), F.col("p.often").alias("often_b"))
+    few = speakers.withColumn("nth", F.row_number().over(W.partitionBy("a").orderBy(F.xxhash64("list")))).where(F.col("nth") <= PIVOTS)
+    tried = few.join(pivots, "list").where((F.col("a") != F.col("b")) & suffice).select("a", "b")
     tried = pairs.union(tried).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-
-    in_any = tried.select(F.explode(F.array("a", "b")).alias("set_id")).union(lists.select("a")).distinct()
-    texts = _with_ids(documents, classes.join(in_any, "set_id").select("doc_id", "set_id"))
-    texts = texts.dropDuplicates(["doc_id"]).checkpoint()
-    links = _linked(tried, texts, percent).checkpoint()
+    links = _linked(tried, _texts(documents, classes, tried), percent).union(same).checkpoint()
     groups = connected_components(links)
 
     # Then those that ended up in different components are compared with each other.
     root = groups.select(F.col("node").alias("a"), "root")
-    placed = lists.join(root, "a", "left").select("list", "a", F.coalesce("root", "a").alias("root"))
-    placed = placed.join(size("a", "n"), "a").checkpoint()
-    split = placed.groupBy("list").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("list")
-    apart = placed.join(split, "list")
-    other = apart.select("list", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
-    missed = (
-        apart.withColumnRenamed("n", "n_a").join(other, "list")
-        .where((F.col("root") < F.col("root_b")) & alike).select("a", "b").distinct().checkpoint()
-    )
+    speakers = speakers.join(root, "a", "left").withColumn("root", F.coalesce("root", "a")).checkpoint()
+    split = speakers.groupBy("list").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("list")
+    apart = speakers.join(split, "list")
+    other = apart.where("first").select(
+        "list", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("often").alias("often_b"))
+    missed = apart.join(other, "list").where((F.col("root") != F.col("root_b")) & suffice).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     if not missed.isEmpty():
-        late = _linked(missed, texts, percent)
-        groups = connected_components(late.union(groups.select("node", "root")))
+        late = _linked(missed, _texts(documents, classes, missed), percent)
+        groups = connected_components(late.union(groups.select("node", "root")).checkpoint())
 
     groups = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root"), "doc_id").checkpoint()
