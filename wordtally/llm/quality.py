@@ -34,20 +34,21 @@ LABELLERS = [
 SLOTS = 1 << 12
 SYMBOL = re.compile(r"[*#%&$|~^=<>{}\[\]\\_+@]")
 SHAPES = [(re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), "a"), (re.compile(r"[A-ZÀ-ÖØ-Þ]+"), "A"), (re.compile(r"\d+"), "0")]
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+#: Bits of a word's code: capitals, symbols, exclamation marks and sentence ends, above the slot of its shape.
+MARKS = [SLOTS << k for k in range(4)]
 
 
 class Words(dict):
-    """For each word as written: slot of its shape, and whether it has capitals, symbols, ! and an end."""
+    """A number for each word as written: the slot of its shape, and bits for its MARKS."""
 
-    def __missing__(self, word: bytes) -> tuple[int, int, int, int, int]:
+    def __missing__(self, word: bytes) -> int:
         text = shape = word.decode(errors="replace")
         for pattern, letter in SHAPES:
             shape = pattern.sub(letter, shape)
-        self[word] = found = (
-            zlib.crc32(shape.encode()) % SLOTS, int(len(text) > 1 and text.isupper()),
-            int(bool(SYMBOL.search(text))), int("!" in text), int(text[-1] in ".!?"))
-        return found
+        marks = len(text) > 1 and text.isupper(), SYMBOL.search(text), "!" in text, text[-1] in ".!?"
+        self[word] = code = zlib.crc32(shape.encode()) % SLOTS + sum(m for m, on in zip(MARKS, marks, strict=True) if on)
+        return code
 
 
 def measure(text: str | None, words: Words) -> tuple[list[float], np.ndarray, np.ndarray] | None:
@@ -59,16 +60,17 @@ def measure(text: str | None, words: Words) -> tuple[list[float], np.ndarray, np
         return None
     if len(words) > CACHED_WORDS:
         words.clear()
-    table = np.array(list(map(words.__getitem__, found)), np.int64)
+    codes = np.fromiter(map(words.__getitem__, found), np.int64, n)
     same = sum(map(eq, found, found[1:]))
-    near = sum(len(part) - len(set(part)) for part in (found[i : i + 100] for i in range(0, n, 100)))
+    near = n - sum(len(set(found[i : i + 100])) for i in range(0, n, 100))
     lines = [line for line in data.split(b"\n") if line]
-    capitals, symbols, loud, ends = table[:, 1:].sum(0)
+    capitals, symbols, loud, ends = (np.count_nonzero(codes & mark) for mark in MARKS)
     signs = [same / n, capitals / n, symbols / n, loud / n, near / n, 1 - len(set(lines)) / len(lines), n / max(ends, 1) / 100]
     # Repetition has no shape of its own; two slots beyond the shapes stand for it.
-    counts = np.bincount(np.r_[table[:, 0], np.full(same, SLOTS), np.full(near, SLOTS + 1)])
-    slots = np.flatnonzero(counts)
-    return signs, slots, counts[slots] / n
+    slots, counts = np.unique(codes % SLOTS, return_counts=True)
+    more = [k for k, count in enumerate((same, near)) if count]
+    counts = np.append(counts, [(same, near)[k] for k in more])
+    return signs, np.append(slots, [SLOTS + k for k in more]).astype(np.int64), counts / n
 
 
 def votes(signs: list[float]) -> str:
