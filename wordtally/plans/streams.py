@@ -4,12 +4,16 @@ Each job reads its table as a file stream, runs until the available input
 is processed (``availableNow``), and returns what its sink wrote.  Windowed
 jobs emit a window once the watermark passes it; when the replay ends, the
 windows still open are final and are read from the checkpoint's state.
-Checkpoints and output go to a fresh folder under the session's
-``spark.checkpoint.dir``; rerunning a job with the same folders resumes it.
+Checkpoints and output go to the folder ``run``, by default a new one under
+the session's ``spark.checkpoint.dir``.  A job called again with the folder of
+an earlier run takes only the input that arrived since and returns the result
+over all of it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +26,27 @@ from wordtally.sinks.text import pair_lines
 from wordtally.sources.files import file_line_rows, files_stream
 from wordtally.sources.socket import socket_lines_stream
 from wordtally.sources.tables import read_table, table_stream_path as table_path
-from wordtally.sources.topic import distinct_records, quarantine_records, record_lines, records_stream, valid_records
+from wordtally.sources.topic import BUS_RECORD_SCHEMA, distinct_records, quarantine_records, record_lines, records_stream, valid_records
 from wordtally.streaming.alerts import alerts_stream, finish_alerts
 from wordtally.streaming.runner import run_available, run_batches, run_folder
 from wordtally.streaming.state import RUNNING_COUNT_SCHEMA, RunningCount, use_rocksdb
 from wordtally.streaming.tables import VersionedTable
 from wordtally.streaming.windows import open_windows
 
-# Allowed lateness of records: a record may arrive up to this far behind the
-# latest timestamp seen and still be counted.
+# Allowed lateness of records in jobs with time windows: a record may arrive up
+# to this far behind the latest timestamp seen and still be counted.  Jobs
+# without windows count every record, however late.
 RECORD_LATENESS = "1 hour"
 
 
-def _main_lines(spark: SparkSession, base: str, lateness: str = RECORD_LATENESS) -> DataFrame:
+def _main_lines(spark: SparkSession, base: str, lateness: str | None = RECORD_LATENESS) -> DataFrame:
+    """Lines of the main topic; without ``lateness`` the ids of all records are kept, on disk."""
+    use_rocksdb(spark)
     records = records_stream(spark, table_path(base, "topic_records"))
     return record_lines(distinct_records(records, (MAIN_TOPIC,), lateness))
 
 
-def _main_tokens(spark: SparkSession, base: str, lateness: str = RECORD_LATENESS) -> DataFrame:
+def _main_tokens(spark: SparkSession, base: str, lateness: str | None = RECORD_LATENESS) -> DataFrame:
     return tokenize(_main_lines(spark, base, lateness), ["partition", "offset", "timestamp"])
 
 
@@ -47,25 +54,32 @@ def _file_lines(spark: SparkSession, base: str) -> DataFrame:
     return file_line_rows(files_stream(spark, table_path(base, "text_files")), "modified_at")
 
 
+def print_rows(rows: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).drop("batch")
 
 
-def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
+def decode_topic_records(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The main topic's records once each, decoded to lines, through a stream."""
-    run = run_folder(spark, "decode-records")
-    run_available(_main_lines(spark, base), f"{run}/out", f"{run}/checkpoint")
+    run = run or run_folder(spark, "decode-records")
+    run_available(_main_lines(spark, base, None), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Set aside records that cannot give a line; valid records pass on to their own folder.
 
     The side table keeps the raw value; the result lists the quarantined
     records without it.
     """
-    run = run_folder(spark, "quarantine")
-    records = distinct_records(records_stream(spark, table_path(base, "topic_records")), None, RECORD_LATENESS)
+    run = run or run_folder(spark, "quarantine")
+    use_rocksdb(spark)
+    records = distinct_records(records_stream(spark, table_path(base, "topic_records")), columns=BUS_RECORD_SCHEMA.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -77,25 +91,25 @@ def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     return _read_batches(spark, f"{run}/quarantine").drop("value")
 
 
-def text_stream_once(spark: SparkSession, base: str) -> DataFrame:
+def text_stream_once(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The inbox files present at start, streamed once as numbered lines."""
-    run = run_folder(spark, "inbox-once")
+    run = run or run_folder(spark, "inbox-once")
     lines = _file_lines(spark, base).select("file_id", "line_no", "line")
     run_available(lines, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def socket_line_stream(spark: SparkSession, base: str) -> DataFrame:
+def socket_line_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Received lines as a stream of timed lines, unchanged."""
-    run = run_folder(spark, "socket-lines")
+    run = run or run_folder(spark, "socket-lines")
     run_available(socket_lines_stream(spark, table_path(base, "socket_lines")), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def console_sink(spark: SparkSession, base: str) -> DataFrame:
+def console_sink(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Print the running token totals of the main topic to the console; return the totals."""
-    run = run_folder(spark, "console")
-    totals = word_totals(_main_tokens(spark, base))
+    run = run or run_folder(spark, "console")
+    totals = word_totals(_main_tokens(spark, base, None))
     query = (
         totals.writeStream.format("console")
         .outputMode("update")
@@ -108,10 +122,10 @@ def console_sink(spark: SparkSession, base: str) -> DataFrame:
     return word_totals(tokenize(record_lines(distinct_records(read_table(spark, base, "topic_records"), (MAIN_TOPIC,)))))
 
 
-def file_running_count(spark: SparkSession, base: str) -> DataFrame:
+def file_running_count(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Per token of the inbox files, the count of its word so far, as a stream."""
     use_rocksdb(spark)
-    run = run_folder(spark, "file-running-count")
+    run = run or run_folder(spark, "file-running-count")
     tokens = tokenize(_file_lines(spark, base), position=False)
     counted = tokens.groupBy("word").transformWithStateInPandas(
         RunningCount(), RUNNING_COUNT_SCHEMA, "Append", "None"
@@ -128,25 +142,25 @@ def _windows_to_end(stream_counts: DataFrame, run: str, keys=("word",)) -> DataF
     return emitted.unionByName(open_windows(spark, f"{run}/checkpoint", keys))
 
 
-def socket_window_count(spark: SparkSession, base: str, lateness: str = "1 minute") -> DataFrame:
+def socket_window_count(spark: SparkSession, base: str, lateness: str = "1 minute", run: str | None = None) -> DataFrame:
     """Tokens received over TCP per 15-second window, each window emitted once closed."""
-    run = run_folder(spark, "socket-windows")
+    run = run or run_folder(spark, "socket-windows")
     tokens = tokenize(socket_lines_stream(spark, table_path(base, "socket_lines")), ["received_at"])
     counts = window_counts(tokens, "received_at", "15 seconds", watermark=lateness)
     return _windows_to_end(counts, run)
 
 
-def window_count_stream(spark: SparkSession, base: str) -> DataFrame:
+def window_count_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Main-topic tokens per 30-second window, each window emitted once when final."""
-    run = run_folder(spark, "topic-windows")
+    run = run or run_folder(spark, "topic-windows")
     counts = window_counts(_main_tokens(spark, base), "timestamp", "30 seconds")
     return _windows_to_end(counts, run)
 
 
-def stream_word_totals(spark: SparkSession, base: str) -> DataFrame:
+def stream_word_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Running token totals of the main topic; each batch writes the totals it changed."""
-    run = run_folder(spark, "word-totals")
-    totals = word_totals(_main_tokens(spark, base))
+    run = run or run_folder(spark, "word-totals")
+    totals = word_totals(_main_tokens(spark, base, None))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/updates/batch={batch_id}")
@@ -156,12 +170,12 @@ def stream_word_totals(spark: SparkSession, base: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("cnt", "batch").alias("cnt"))
 
 
-def union_window_count(spark: SparkSession, base: str, lateness: str = RECORD_LATENESS) -> DataFrame:
+def union_window_count(spark: SparkSession, base: str, lateness: str = RECORD_LATENESS, run: str | None = None) -> DataFrame:
     """5-second counts over the main topic taken twice plus the inbox file lines.
 
     Each closed window's counts are also written as ``(word,cnt)`` lines.
     """
-    run = run_folder(spark, "union-windows")
+    run = run or run_folder(spark, "union-windows")
     main = _main_lines(spark, base, lateness).select(F.col("timestamp").alias("ts"), "line")
     inbox = _file_lines(spark, base).withWatermark("modified_at", lateness).select(
         F.col("modified_at").alias("ts"), "line"
@@ -181,51 +195,49 @@ def union_window_count(spark: SparkSession, base: str, lateness: str = RECORD_LA
     return _read_batches(spark, f"{run}/windows").unionByName(final)
 
 
-def _latest_into_store(spark: SparkSession, base: str, name: str, merge, initial: DataFrame) -> DataFrame:
+def _latest_into_store(spark: SparkSession, base: str, name: str, merge, initial: DataFrame, run: str | None) -> DataFrame:
     """Merge each batch of closed 8-second windows into a versioned store table.
 
     ``merge(store, latest)`` gets the store and each word's latest closed
-    window (word, cnt, window_end) and returns the new store.
+    window (word, cnt, window_end) and returns the new store.  Windows still
+    open at the end go into the result only, so that a later run can go on
+    counting them.
     """
-    run = run_folder(spark, name)
+    run = run or run_folder(spark, name)
     table = VersionedTable(spark, f"{run}/store", initial)
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
-
-    def apply(batch: DataFrame, version: int) -> None:
-        latest = drop_empty_names(latest_per_key(batch))
-        table.write(merge(table.read_before(version), latest), version)
-
-    query = run_batches(counts, apply, f"{run}/checkpoint", "append")
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    apply(open_windows(spark, f"{run}/checkpoint"), last + 1)
-    return table.latest()
+    merged = lambda store, windows: merge(store, drop_empty_names(latest_per_key(windows)))
+    run_batches(counts, lambda batch, version: table.write(merged(table.read_before(version), batch), version), f"{run}/checkpoint", "append")
+    result = f"{run}/result-{uuid.uuid4().hex}"
+    merged(table.latest(), open_windows(spark, f"{run}/checkpoint")).write.parquet(result)
+    return spark.read.parquet(result)
 
 
-def latest_count_hash(spark: SparkSession, base: str) -> DataFrame:
+def latest_count_hash(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after keeping each word's latest 8-second count in hash ``wordcount``."""
     entries = read_table(spark, base, "kv_entries")
     return _latest_into_store(
-        spark, base, "latest-hash", lambda store, latest: hash_upsert(store, latest, "wordcount"), entries
+        spark, base, "latest-hash", lambda store, latest: hash_upsert(store, latest, "wordcount"), entries, run
     )
 
 
-def latest_count_kv_ttl(spark: SparkSession, base: str) -> DataFrame:
+def latest_count_kv_ttl(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after keeping each word's latest count as ``cnt:<word>`` expiring in an hour."""
     entries = read_table(spark, base, "kv_entries")
     return _latest_into_store(
-        spark, base, "latest-keys", lambda store, latest: key_upsert(store, latest, "cnt:", 3600), entries
+        spark, base, "latest-keys", lambda store, latest: key_upsert(store, latest, "cnt:", 3600), entries, run
     )
 
 
-def latest_count_store_upsert(spark: SparkSession, base: str) -> DataFrame:
+def latest_count_store_upsert(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The result table after merging each word's latest 8-second count by name."""
     table = read_table(spark, base, "word_store")
-    return _latest_into_store(spark, base, "latest-store", store_upsert, table)
+    return _latest_into_store(spark, base, "latest-store", store_upsert, table, run)
 
 
-def window_count_to_topic(spark: SparkSession, base: str) -> DataFrame:
+def window_count_to_topic(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Each 8-second word count as a keyed record with its window end, as sent to a topic."""
-    run = run_folder(spark, "window-records")
+    run = run or run_folder(spark, "window-records")
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
 
     def records(df: DataFrame) -> DataFrame:
@@ -240,22 +252,23 @@ def window_count_to_topic(spark: SparkSession, base: str) -> DataFrame:
     return emitted.unionByName(records(open_windows(spark, f"{run}/checkpoint")))
 
 
-def busy_word_alerts(spark: SparkSession, base: str) -> DataFrame:
+def busy_word_alerts(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Alerts on words whose 30-second count exceeded 10 a third time since their last alert."""
     use_rocksdb(spark)
-    run = run_folder(spark, "busy-words")
+    run = run or run_folder(spark, "busy-words")
     counts = window_counts(_main_tokens(spark, base), "timestamp", "30 seconds")
     alerts = alerts_stream(counts, THRESHOLD, TIMES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.show(truncate=False)
+        print_rows(batch)
         batch.write.mode("overwrite").parquet(f"{run}/alerts/batch={batch_id}")
         batch.unpersist()
 
     run_batches(alerts, handle, f"{run}/checkpoint", "append")
-    fired = _read_batches(spark, f"{run}/alerts")
-    return fired.unionByName(finish_alerts(spark, f"{run}/checkpoint", THRESHOLD, TIMES))
+    last = finish_alerts(spark, f"{run}/checkpoint", THRESHOLD, TIMES)
+    print_rows(last)
+    return _read_batches(spark, f"{run}/alerts").unionByName(last)
 
 
 def late_row_drop(spark: SparkSession, path: str, lateness: str = "1 minute", size: str = "5 seconds") -> DataFrame:
@@ -273,12 +286,12 @@ def late_row_drop(spark: SparkSession, path: str, lateness: str = "1 minute", si
     return _windows_to_end(counts, run)
 
 
-def processing_time_window_count(spark: SparkSession, base: str, size_ms: int = 2000) -> DataFrame:
+def processing_time_window_count(spark: SparkSession, base: str, size_ms: int = 2000, run: str | None = None) -> DataFrame:
     """Main-topic word counts per window of arrival time, fired by timers while the stream idles."""
     from wordtally.streaming.proctime import run_until_fired
 
     use_rocksdb(spark)
-    run = run_folder(spark, "arrival-windows")
-    tokens = tokenize(_main_lines(spark, base), position=False)
+    run = run or run_folder(spark, "arrival-windows")
+    tokens = tokenize(_main_lines(spark, base, None), position=False)
     run_until_fired(tokens, f"{run}/out", f"{run}/checkpoint", size_ms)
     return spark.read.parquet(f"{run}/out")
