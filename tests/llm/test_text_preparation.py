@@ -150,6 +150,16 @@ def test_article_comes_without_the_rest(spark):
     assert found == {1: "\n".join(article), 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>x</title><script>var a='<p>no</p>'</script><body>", "<head><meta charset='utf-8'><title>x</title>",
+    "<head><title>x</title></head><body>", "<head><title>x</head><body>", "<head><title>How <body> works</title><body>",
+])
+def test_page_is_read_whatever_ends_its_head(head):
+    found = pages.blocks(f"<html>{head}<header>Top</header><p>Some text</p>")
+    assert [text for text, _ in found] == ["Top", "Some text"]
+    assert all("head" not in path for _, path in found)
+
+
 def test_toxic_sentence_is_found(spark):
     rng = random.Random(1)
     sentences = lambda n: [" ".join(words(rng, 6)) + "." for _ in range(n)]

@@ -28,15 +28,20 @@ WIDTH = 16
 HIDDEN = 16
 #: Words of a block that are hashed, from its start; its whole text is kept.
 BLOCK_WORDS = 8
-#: Elements whose content is never text of the page.
-UNSEEN = "script|style|noscript|template|head|svg|math|textarea|select|iframe|object"
+#: Elements whose content is never text of the page. Those that a head may hold are among them, so
+#: a page's head gives no text, and where its end tag was left out the body is still read.
+UNSEEN = "script|style|noscript|noframes|template|title|svg|math|textarea|select|iframe|object"
 #: Tags that stand within a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter nobr output "
     "progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that open nothing. A head counts as one, as what it holds is unseen or void itself.
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*?(?<!/)>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    # A title left open ends where the head ends or the body starts.
+    r"|<title(?![\w:-])[^>]*>[^<]*(?=<(?:/head\s*>|body(?![\w:-]))(?![^<]*</title))"
+    rf"|<(?P<unseen>{UNSEEN})(?![\w:-])[^>]*?(?<!/)>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD_PART = re.compile(r"[a-z]+")
