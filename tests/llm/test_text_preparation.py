@@ -160,6 +160,17 @@ def test_page_is_read_whatever_ends_its_head(head):
     assert all("head" not in path for _, path in found)
 
 
+def test_deep_blocks_are_told_apart(spark):
+    # A page made up for the test.
+    article = "<article>" + "<div><section>" * 6 + "<p>Deep part of it.</p>" + "</section></div>" * 6 + "<p>Flat part of it.</p></article>"
+    replies = "<section class='comments'>" + "<ol><li><div><p>Nice one indeed</p>" * 5 + "</div></li></ol>" * 5 + "</section>"
+    page = f"<html><body>{article}{replies}</body></html>"
+    paths = {text: path for text, path in pages.blocks(page)}
+    assert "article" in paths["Deep part of it."] and ".comments" in paths["Nice one indeed"]
+    frame = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert pages.extract_text(frame, made_up=1500, rounds=200).first()["text"] == "Deep part of it.\nFlat part of it."
+
+
 def test_toxic_sentence_is_found(spark):
     rng = random.Random(1)
     sentences = lambda n: [" ".join(words(rng, 6)) + "." for _ in range(n)]

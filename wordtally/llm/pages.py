@@ -45,15 +45,14 @@ TAG = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD_PART = re.compile(r"[a-z]+")
-#: The path is read from its innermost elements.
-PATH = 8
 
 
-def blocks(page: str) -> list[tuple[str, list[str]]]:
+def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
     """Text and tag path of every block with text, in page order.
 
-    The path has the names of the open elements and the words of their class, id and role. White
-    space in a block becomes one space; a line break counts as white space.
+    The path has the names of all open elements and the words of their class, id and role, each
+    where it stands innermost. So replies to replies have the path of the first comment. White space
+    in a block becomes one space; a line break counts as white space.
     """
     found, stack, text = [], [], []
 
@@ -61,7 +60,7 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            found.append((line, [w for words in stack[-PATH:] for w in words[1]]))
+            found.append((line, stack[-1][1] if stack else ()))
 
     at = 0
     for tag in TAG.finditer(page):
@@ -83,13 +82,14 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
             if stack and stack[-1][0] == name and name in ("p", "li", "td", "tr", "dt", "dd", "option"):
                 stack.pop()
             given = " ".join(next(filter(None, m), "") for m in NAMED.findall(tag["rest"]))
-            stack.append((name, [name, *("." + w for w in WORD_PART.findall(given.lower()))]))
+            words = dict.fromkeys([name, *("." + w for w in WORD_PART.findall(given.lower()))])
+            stack.append((name, (*(w for w in (stack[-1][1] if stack else ()) if w not in words), *words)))
     text.append(page[at:])
     flush()
     return found
 
 
-def features(block: tuple[str, list[str]]) -> list[int]:
+def features(block: tuple[str, tuple[str, ...]]) -> list[int]:
     """Slots of a block's tag path, its first words and its length."""
     text, path = block
     words = text.split(None, BLOCK_WORDS)
@@ -218,14 +218,18 @@ def made_up_page(rng: np.random.Generator, sentences: list[str]) -> tuple[str, l
         plain = rng.random() < 0.4
         if plain:
             labels.append(0)
-        return f"<{tag}{given}>{text() if plain else lines(rng.integers(1, 7), 0)}</{tag}>"
+        inner = text() if plain else lines(rng.integers(1, 7), 0)
+        for _ in range(rng.integers(1, 7) if kind == "comments" and rng.random() < 0.5 else 0):
+            inner = f"<ol><li><div>{lines(1, 0)}{inner}</div></li></ol>"
+        return f"<{tag}{given}>{inner}</{tag}>"
 
     kinds = list(OTHER_PARTS)
     before = [k for k in ("notice", "header", "nav", "advert", "form", "aside") if rng.random() < 0.4]
     page = pick(["<html><body>", "<body>", "<html><body><div>"]) + "".join(map(other, before))
     tag = pick(["article", "article", "main", "div", "section", "td"])
     given = f' class="{pick(ARTICLE_NAMES)}"' if tag not in ("article", "main") or rng.random() < 0.3 else ""
-    page += f"<{tag}{given}>"
+    around = [pick(["div", "div", "section"]) for _ in range(rng.integers(1, 10) if rng.random() < 0.4 else 0)]
+    page += f"<{tag}{given}>" + "".join(f"<{t}>" for t in around)
     if rng.random() < 0.8:
         labels.append(1)
         title = f"<{pick(['h1', 'h1', 'h2'])}>{text()}</h1>"
@@ -237,7 +241,7 @@ def made_up_page(rng: np.random.Generator, sentences: list[str]) -> tuple[str, l
             page += f"<{(t := pick(['h2', 'h3', 'blockquote', 'pre', 'figcaption']))}>{short()}</{t}>"
         if rng.random() < 0.25:
             page += other(pick(kinds))
-    page += f"</{tag}>" + "".join(other(k) for k in ("comments", "share", "aside", "advert", "form", "nav", "footer") if rng.random() < 0.4)
+    page += "".join(f"</{t}>" for t in reversed(around)) + f"</{tag}>" + "".join(other(k) for k in ("comments", "share", "aside", "advert", "form", "nav", "footer") if rng.random() < 0.4)
     return page, labels
 
 
@@ -260,14 +264,14 @@ def train(sentences: list[str], pages: int, rounds: int, seed: int = 0) -> Block
     return model
 
 
-def pooled(chances: np.ndarray, page: list[tuple[str, list[str]]]) -> np.ndarray:
+def pooled(chances: np.ndarray, page: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
     """Chances of a page's blocks after each has heard the mean of all blocks with its tag path.
 
     One odd paragraph of an article then stays with the others.
     """
     odds = np.log(chances + 1e-9) - np.log(1 - chances + 1e-9)
     paths: dict[tuple[str, ...], int] = {}
-    place = np.array([paths.setdefault(tuple(path), len(paths)) for _, path in page])
+    place = np.array([paths.setdefault(path, len(paths)) for _, path in page])
     odds += (np.bincount(place, odds) / np.bincount(place))[place]
     return 1 / (1 + np.exp(-odds))
 
