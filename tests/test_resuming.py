@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.operators.kv import apply_requests
 from wordtally.plans import streams
@@ -55,6 +56,14 @@ def test_late_records_count_in_jobs_without_windows(spark, scratch, sf):
     assert lines == 81
 
 
+def test_late_records_count_in_windows_of_arrival_time(spark, scratch, sf):
+    base = tables(spark, f"{scratch}/arrival", sf)
+    for records in (LATER, LATE):
+        add_records(spark, base, records)
+        counts = streams.processing_time_window_count(spark, base, run=f"{scratch}/windows")
+    assert {r["word"]: r["n"] for r in counts.groupBy("word").agg(F.sum("cnt").alias("n")).collect()} == {"a": 360 + 2 + 1, "b": 1, "c": 360, "late": 1}
+
+
 def test_every_alert_is_printed(spark, capsys):
     streams.print_rows(spark.createDataFrame([(f"word{i}",) for i in range(50)], "word string"))
     assert capsys.readouterr().out.split() == [f"word{i}" for i in range(50)]
