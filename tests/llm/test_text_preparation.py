@@ -171,6 +171,24 @@ def test_deep_blocks_are_told_apart(spark):
     assert pages.extract_text(frame, made_up=1500, rounds=200).first()["text"] == "Deep part of it.\nFlat part of it."
 
 
+def test_parts_without_a_name_are_known_by_their_words(spark):
+    # Pages made up for the test; the last ones name no part, and put the notice on either side.
+    rng = random.Random(6)
+    some = lambda letter: " ".join(f"{letter}{rng.randrange(40)}" for _ in range(14))
+    rows = []
+    for i in range(80):
+        story, notice = [some("story") for _ in range(4)], [some("cookie") for _ in range(2)]
+        parts = ["<div{}>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>" for texts in (story, notice)]
+        names = ("", "") if i >= 60 else (" class='article'", " class='cookie'")
+        parts = [p.format(n) for p, n in zip(parts, names, strict=True)]
+        rows.append((i, f"<html><body>{''.join(parts[:: 1 if i % 2 else -1])}</body></html>", "\n".join(story)))
+    frame = spark.createDataFrame(rows, "page_id long, html string, story string")
+    found = pages.extract_text(frame).where("page_id >= 60").collect()
+    lines = [line for r in found for line in r["text"].split("\n")]
+    assert not any("cookie" in line for line in lines)
+    assert len(lines) >= 0.95 * sum(len(r["story"].split("\n")) for r in found)
+
+
 def test_toxic_sentence_is_found(spark):
     rng = random.Random(1)
     sentences = lambda n: [" ".join(words(rng, 6)) + "." for _ in range(n)]

@@ -5,7 +5,8 @@ is described by hashed vectors of its tag path and of its words. A bidirectional
 whole sequence, so a block is judged by what stands before and after it as well.
 
 No labelled pages are needed. The network learns from pages laid out at random: made-up site
-layouts, whose article and other parts are known, filled with text of real pages.
+layouts, whose article and other parts are known, filled with text that stands in such parts of real
+pages. So it learns the words of notices, adverts and comments too, and knows them where no name does.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,13 @@ from pyspark.sql import types as T
 
 from wordtally.sources.tables import read_table
 
-SLOTS = 1 << 12
+SLOTS = 1 << 14
 WIDTH = 16
 HIDDEN = 16
-#: Words of a block that are hashed, from its start; its whole text is kept.
-BLOCK_WORDS = 8
+#: Weight of a block's words beside its length and tag path, which tell more where they name a part.
+WORD_SHARE = 0.3
+#: Words remembered by a task before it starts afresh.
+CACHED_WORDS = 200_000
 #: Elements whose content is never text of the page. Those that a head may hold are among them, so
 #: a page's head gives no text, and where its end tag was left out the body is still read.
 UNSEEN = "script|style|noscript|noframes|template|title|svg|math|textarea|select|iframe|object"
@@ -89,13 +92,24 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
     return found
 
 
-def features(block: tuple[str, tuple[str, ...]]) -> list[int]:
-    """Slots of a block's tag path, its first words and its length."""
+class Slots(dict):
+    """Slot of each word as written, without case and surrounding punctuation."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = slot = zlib.crc32(word.strip(".,:;!?").lower().encode(errors="replace")) % SLOTS
+        return slot
+
+
+def features(block: tuple[str, tuple[str, ...]], known: Slots) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of a block's length, tag path and words, and their shares; long texts don't outweigh the path."""
     text, path = block
-    words = text.split(None, BLOCK_WORDS)
-    parts = [f"#{len(text).bit_length()}", *("<" + p for p in path), *("<<" + p for p in path[-2:])] * 3
-    parts += dict.fromkeys(w.strip(".,:;!?").lower() for w in words[:BLOCK_WORDS])
-    return [zlib.crc32(p.encode()) % SLOTS for p in parts]
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    place = [known[p] for p in (f"#{len(text).bit_length()}", *("<" + p for p in path), *("<<" + p for p in path[-2:]))]
+    words = list(dict.fromkeys(map(known.__getitem__, text.split())))
+    shares = np.full(len(place) + len(words), len(place) ** -0.5)
+    shares[len(place) :] = WORD_SHARE * len(words) ** -0.5
+    return np.array(place + words), shares
 
 
 class BlockLabeller:
@@ -110,22 +124,15 @@ class BlockLabeller:
             forget[HIDDEN : 2 * HIDDEN] = 1
             self.weights |= {f"in_{side}": near(WIDTH, 4 * HIDDEN), f"rec_{side}": near(HIDDEN, 4 * HIDDEN), f"at_{side}": forget}
 
-    def describe(self, pages: list[list[list[int]]]) -> tuple[np.ndarray, ...]:
-        """Mean slot vectors of all blocks, and the flat lists of slots that they come from."""
-        longest = max(map(len, pages))
-        place = [t * len(pages) + k for k, page in enumerate(pages) for t in range(len(page))]
-        slots = [block for page in pages for block in page]
-        owner = np.repeat(np.array(place, np.int64), [len(s) for s in slots])
-        slots = np.array([s for block in slots for s in block], np.int64)
-        counts = np.maximum(np.bincount(owner, minlength=longest * len(pages)), 1)[:, None]
-        order = np.argsort(owner, kind="stable")
-        owner, slots = owner[order], slots[order]
-        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        total = np.zeros((longest * len(pages), WIDTH))
-        total[owner[starts]] = np.add.reduceat(self.weights["vectors"][slots], starts)
-        inside = np.zeros(longest * len(pages), bool)
-        inside[owner] = True
-        return (total / np.sqrt(counts)).reshape(longest, len(pages), WIDTH), inside.reshape(longest, -1), owner, slots, np.sqrt(counts)
+    def describe(self, pages: list[list[tuple[np.ndarray, np.ndarray]]]) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of all blocks, and which places hold a block."""
+        given = np.zeros((max(map(len, pages)), len(pages), WIDTH))
+        inside = np.zeros(given.shape[:2], bool)
+        for k, page in enumerate(pages):
+            inside[: len(page), k] = True
+            for t, (slots, shares) in enumerate(page):
+                given[t, k] = shares @ self.weights["vectors"][slots]
+        return given, inside
 
     def run(self, given: np.ndarray, inside: np.ndarray, side: str, steps: list | None = None) -> np.ndarray:
         """States after each block. Places after a page's last block leave the state as it is."""
@@ -146,16 +153,16 @@ class BlockLabeller:
             states[t] = state
         return states
 
-    def label(self, pages: list[list[list[int]]]) -> np.ndarray:
+    def label(self, pages: list[list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
         """Probability (blocks, pages) that a block belongs to the article."""
-        given, inside, *_ = self.describe(pages)
+        given, inside = self.describe(pages)
         states = np.concatenate([self.run(given, inside, s) for s in "fb"], 2)
         return 1 / (1 + np.exp(-(states @ self.weights["out"] + self.weights["bias"])[:, :, 0]))
 
-    def gradients(self, pages: list[list[list[int]]], labels: list[list[int]]) -> dict[str, np.ndarray]:
+    def gradients(self, pages: list[list[tuple[np.ndarray, np.ndarray]]], labels: list[list[int]]) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over all blocks."""
         w, n, steps = self.weights, HIDDEN, {"f": [], "b": []}
-        given, inside, owner, slots, scale = self.describe(pages)
+        given, inside = self.describe(pages)
         states = np.concatenate([self.run(given, inside, s, steps[s]) for s in "fb"], 2)
         error = 1 / (1 + np.exp(-(states @ w["out"] + w["bias"])))
         for k, page in enumerate(labels):
@@ -177,9 +184,10 @@ class BlockLabeller:
                 d_memory = np.where(here, d_new * f, d_memory)
             grads |= {f"rec_{side}": g_rec, f"in_{side}": np.einsum("tpw,tpg->wg", given, g_gates), f"at_{side}": g_gates.sum((0, 1))}
             d_given += g_gates @ w[f"in_{side}"].T
-        vectors = np.zeros_like(w["vectors"])
-        np.add.at(vectors, slots, (d_given.reshape(-1, WIDTH) / scale)[owner])
-        return grads | {"vectors": vectors}
+        slots, shares = (np.concatenate([block[i] for page in pages for block in page]) for i in range(2))
+        pulls = np.concatenate([d_given[: len(page), k] for k, page in enumerate(pages)])
+        pulls = np.repeat(pulls, [len(block[0]) for page in pages for block in page], 0) * shares[:, None]
+        return grads | {"vectors": np.stack([np.bincount(slots, pull, SLOTS) for pull in pulls.T], 1)}
 
 
 #: Names that sites give to the element around the article, and to the parts that are not article.
@@ -197,30 +205,61 @@ OTHER_PARTS = {
 }
 PART_TAGS = {"nav": "nav div ul", "header": "header div", "footer": "footer div", "aside": "aside div section",
              "form": "form div", "comments": "section div ol", "notice": "div aside section", "advert": "div aside section ins"}
+#: The part that a word of a tag path tells of. Names that several parts share tell of none.
+PART_OF = {w: "article" for w in "article main .article .post .entry .story .hentry".split()}
+PART_OF |= {k: k for k in ("nav", "header", "footer", "aside", "form")}
+PART_OF |= {"." + w: k for k, names in OTHER_PARTS.items() for w in names.split() if sum(w in n.split() for n in OTHER_PARTS.values()) == 1}
+
+
+def part_of(path: tuple[str, ...]) -> str | None:
+    """The part of the page that a tag path names, or None if it names none or can be read in two ways."""
+    named = [PART_OF[w] for w in path if w in PART_OF]
+    if "article" in named and set(named) != {"article"} and named[-1] in ("article", "header"):
+        return None
+    return named[-1] if named else None
 
 
-def made_up_page(rng: np.random.Generator, sentences: list[str]) -> tuple[str, list[int]]:
-    """A page with a random layout, and for each block whether it belongs to the article."""
+def texts_by_part(pages: Iterable[str]) -> dict[str, list[str]]:
+    """Texts of the blocks of real pages by the part that their path names; all texts under "any"."""
+    texts: dict[str, list[str]] = {"any": []}
+    for page in pages:
+        for text, path in blocks(page):
+            texts["any"].append(text)
+            if part := part_of(path):
+                texts.setdefault(part, []).append(text)
+    return texts
+
+
+def made_up_page(rng: np.random.Generator, texts: dict[str, list[str]], worded: bool = True) -> tuple[str, list[int]]:
+    """A page with a random layout, and for each block whether it belongs to the article.
+
+    Each part has text from the same part of real pages, or any text where none is known. In a
+    ``worded`` page some parts with text of their own have no telling name.
+    """
     pick = lambda options: options[rng.integers(len(options))]
-    text = lambda: pick(sentences)
-    short = lambda: " ".join(text().split()[: rng.integers(1, 6)])
+    text = lambda kind: pick(texts.get(kind) or texts["any"])
+    short = lambda kind: " ".join(text(kind).split()[: rng.integers(1, 6)])
+    unnamed = lambda kind: worded and kind in texts and "article" in texts and rng.random() < 0.5
     labels: list[int] = []
 
-    def lines(count: int, article: int) -> str:
-        labels.extend([article] * count)
+    def lines(count: int, kind: str) -> str:
+        article = kind == "article"
+        labels.extend([int(article)] * count)
         wrap = ["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<p><b>{}<br>"] if article else ["<p>{}</p>", "<div>{}</div>", "<li><a href='/x'>{}</a></li>", "<p>{}"]
-        return "".join(pick(wrap).format(text() if article or rng.random() < 0.5 else short()) for _ in range(count))
+        return "".join(pick(wrap).format(text(kind) if article or rng.random() < 0.5 else short(kind)) for _ in range(count))
 
     def other(kind: str) -> str:
         tag = pick(PART_TAGS.get(kind, "div").split())
         named = pick(OTHER_PARTS[kind].split())
         given = f' {pick(["class", "id"])}="{named}"' if tag in ("div", "section", "ul", "ol", "ins") or rng.random() < 0.4 else ""
+        if unnamed(kind):
+            tag, given = "div", ""
         plain = rng.random() < 0.4
         if plain:
             labels.append(0)
-        inner = text() if plain else lines(rng.integers(1, 7), 0)
+        inner = text(kind) if plain else lines(rng.integers(1, 7), kind)
         for _ in range(rng.integers(1, 7) if kind == "comments" and rng.random() < 0.5 else 0):
-            inner = f"<ol><li><div>{lines(1, 0)}{inner}</div></li></ol>"
+            inner = f"<ol><li><div>{lines(1, kind)}{inner}</div></li></ol>"
         return f"<{tag}{given}>{inner}</{tag}>"
 
     kinds = list(OTHER_PARTS)
@@ -228,30 +267,33 @@ def made_up_page(rng: np.random.Generator, sentences: list[str]) -> tuple[str, l
     page = pick(["<html><body>", "<body>", "<html><body><div>"]) + "".join(map(other, before))
     tag = pick(["article", "article", "main", "div", "section", "td"])
     given = f' class="{pick(ARTICLE_NAMES)}"' if tag not in ("article", "main") or rng.random() < 0.3 else ""
+    if unnamed("article"):
+        tag, given = "div", ""
     around = [pick(["div", "div", "section"]) for _ in range(rng.integers(1, 10) if rng.random() < 0.4 else 0)]
     page += f"<{tag}{given}>" + "".join(f"<{t}>" for t in around)
     if rng.random() < 0.8:
         labels.append(1)
-        title = f"<{pick(['h1', 'h1', 'h2'])}>{text()}</h1>"
+        title = f"<{pick(['h1', 'h1', 'h2'])}>{text('article')}</h1>"
         page += f"<header>{title}</header>" if rng.random() < 0.1 else title
     for _ in range(rng.integers(1, 4)):
-        page += lines(rng.integers(1, 9), 1)
+        page += lines(rng.integers(1, 9), "article")
         if rng.random() < 0.2:
             labels.append(1)
-            page += f"<{(t := pick(['h2', 'h3', 'blockquote', 'pre', 'figcaption']))}>{short()}</{t}>"
+            page += f"<{(t := pick(['h2', 'h3', 'blockquote', 'pre', 'figcaption']))}>{short('article')}</{t}>"
         if rng.random() < 0.25:
             page += other(pick(kinds))
     page += "".join(f"</{t}>" for t in reversed(around)) + f"</{tag}>" + "".join(other(k) for k in ("comments", "share", "aside", "advert", "form", "nav", "footer") if rng.random() < 0.4)
     return page, labels
 
 
-def train(sentences: list[str], pages: int, rounds: int, seed: int = 0) -> BlockLabeller:
+def train(texts: dict[str, list[str]], pages: int, rounds: int, seed: int = 0) -> BlockLabeller:
     """Fit the network to made-up pages with the given text, with Adam."""
     model, rng = BlockLabeller(seed), np.random.default_rng(seed)
-    made = [made_up_page(rng, sentences) for _ in range(pages)]
-    # Half of the pages keep their words, so that the network doesn't lean on those it knows.
-    seen = lambda page: [(text, path) if k % 2 else ("x" * len(text), path) for k in [rng.integers(2)] for text, path in blocks(page)]
-    read = [([features(b) for b in seen(page)], labels) for page, labels in made]
+    known, read = Slots(), []
+    for k in range(pages):
+        # Half of the pages keep their words, so that the network doesn't lean on those it knows.
+        page, labels = made_up_page(rng, texts, worded=k % 2 == 1)
+        read.append(([features((text if k % 2 else "x" * len(text), path), known) for text, path in blocks(page)], labels))
     read = [(b, labels) for b, labels in read if b and len(b) == len(labels)]
     first, second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
     for step in range(1, rounds + 1):
@@ -267,16 +309,18 @@ def train(sentences: list[str], pages: int, rounds: int, seed: int = 0) -> Block
 def pooled(chances: np.ndarray, page: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
     """Chances of a page's blocks after each has heard the mean of all blocks with its tag path.
 
-    One odd paragraph of an article then stays with the others.
+    One odd paragraph of an article then stays with the others. Where a path names nothing, article
+    and other parts may share it, and each block keeps its own chance.
     """
     odds = np.log(chances + 1e-9) - np.log(1 - chances + 1e-9)
     paths: dict[tuple[str, ...], int] = {}
     place = np.array([paths.setdefault(path, len(paths)) for _, path in page])
-    odds += (np.bincount(place, odds) / np.bincount(place))[place]
+    named = np.array([any(w[0] == "." or w in PART_OF for w in path) for path in paths])
+    odds += (named * np.bincount(place, odds) / np.bincount(place))[place]
     return 1 / (1 + np.exp(-odds))
 
 
-def extract_text(pages: DataFrame, sample: int = 200, made_up: int = 3000, rounds: int = 400) -> DataFrame:
+def extract_text(pages: DataFrame, sample: int = 1000, made_up: int = 3000, rounds: int = 400) -> DataFrame:
     """Add the main text of every page as column text, one line per block.
 
     Character references are decoded and white space within a block becomes one space. The article
@@ -286,10 +330,11 @@ def extract_text(pages: DataFrame, sample: int = 200, made_up: int = 3000, round
     by a hash of their html.
     """
     some = pages.where("length(html) between 1 and 100000").select("html").orderBy(F.xxhash64("html"), "html").limit(sample)
-    sentences = [text for row in some.toLocalIterator() for text, _ in blocks(row["html"])] or ["text"]
-    model = train(sentences, made_up, rounds)
+    texts = texts_by_part(row["html"] for row in some.toLocalIterator())
+    model = train(texts if texts["any"] else {"any": ["text"]}, made_up, rounds)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Slots()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -298,7 +343,7 @@ def extract_text(pages: DataFrame, sample: int = 200, made_up: int = 3000, round
                 order = sorted((k for k, b in enumerate(read) if b), key=lambda k: len(read[k]))
                 for a in range(0, len(order), 50):
                     group = order[a : a + 50]
-                    found = model.label([[features(b) for b in read[k]] for k in group])
+                    found = model.label([[features(b, known) for b in read[k]] for k in group])
                     for column, k in enumerate(group):
                         chances = pooled(found[: len(read[k]), column], read[k])
                         texts[k] = "\n".join(b[0] for b, chance in zip(read[k], chances, strict=True) if chance >= 0.5)
