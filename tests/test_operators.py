@@ -97,6 +97,19 @@ def test_running_count_on_hot_key(spark):
     assert ordered == 0
 
 
+def test_a_hot_key_is_numbered_in_many_blocks(spark, capsys):
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("w"), F.col("id").cast("string"))).alias("word"),
+        F.when(F.col("id") > 10, F.col("id")).alias("o"), "id")
+    per_block = scan._in_blocks(rows, ["word"], ["o"], 8).where("word = 'hot'").groupBy(scan._BLOCK).count().collect()
+    assert len(per_block) > 20 and max(r["count"] for r in per_block) < 1000
+    counted = scan.running_count(rows, ["word"], ["o", "id"], partitions=8)
+    counted.explain()
+    assert "Python" not in capsys.readouterr().out
+    got = counted.where("word = 'hot'").orderBy("id").collect()
+    assert [r["cnt"] for r in got] == list(range(1, 10001))
+
+
 def test_prior_max_across_partitions(spark):
     rows = [("k", i, (i * 7919) % 1000) for i in range(5000)] + [("j", i, 5) for i in range(10)]
     df = spark.createDataFrame(rows, "key string, o long, v long")

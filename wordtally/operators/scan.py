@@ -1,191 +1,104 @@
 """Running aggregates over ordered rows of a key, safe for hot keys.
 
 A plain window ``partitionBy(key).orderBy(...)`` sorts every row of a key in
-one task, so a key holding a third of all rows stalls the job.  Here rows are
-range-partitioned on (key, order), which splits a hot key across many
-partitions.  Each partition is scanned in order (Arrow batches through
-``mapInPandas``, bounded memory), and a key that continues from earlier
-partitions gets a carry-in: the count or maximum of its rows there.  The
-carry table has at most one row per partition, so broadcasting it is safe
-at any data size.
-
-The range-partitioned rows, with their partition id as a column, are
-checkpointed to the shared checkpoint folder, so the scan and the
-per-partition summary read the very same partitions, and a lost executor
-costs a re-read rather than a new, different range split.
+one task, so a key holding a third of all rows stalls the job.  Here the rows
+of hot keys are cut into blocks by the first order column.  Every block is
+summed up on its own, the sums of a key's earlier blocks are added up, and a
+window per key and block then only has to work within its block.
+
+All of it is Spark's own aggregates, windows and joins.  A key is hot when it
+holds more than its share of the rows, so there are never more hot keys than
+blocks and their list can be broadcast at any data size.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable, Sequence
 
-from collections.abc import Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from wordtally import _ship
-
-_PID = "_scan_pid"
 
+_BLOCK, _HOT, _EARLIER = "_scan_block", "_scan_hot", "_scan_earlier"
+#: Blocks per shuffle partition, so that uneven blocks even out.
+_BLOCKS_PER_PARTITION = 4
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
+def _position(df: DataFrame, column: str) -> Column:
+    """An order column as a number that rises with it."""
+    kind = df.schema[column].dataType.typeName()
+    if kind in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    if kind == "date":
+        return F.unix_date(column).cast("double")
+    if kind in ("byte", "short", "integer", "long", "float", "double", "decimal"):
+        return F.col(column).cast("double")
+    raise TypeError(f"rows are cut into blocks by their first order column, which can't be of type {kind}")
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        sc.setCheckpointDir(root)
 
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Number the blocks of hot keys; all rows of another key are in block 0.
 
-def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
-    cols = [*keys, *order]
-    n = _partitions(df, partitions)
-    _ensure_checkpoint_dir(df)
-    ranged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn(_PID, F.spark_partition_id())
+    Block numbers never fall as ``order`` rises.  Rows with equal values of
+    the first order column stay together.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _BLOCKS_PER_PARTITION * partitions
+    at = _position(df, order[0])
+    span = df.agg(F.struct(F.min(at).alias("low"), F.max(at).alias("high"), F.count("*").alias("rows")))
+    hot = (
+        df.groupBy(*keys).agg(F.count("*").alias("_n"))
+        .where(F.col("_n") * blocks > span.scalar().rows)
+        .select(*keys, F.lit(True).alias(_HOT))
     )
-    return ranged.checkpoint(eager=True)
-
-
-def _key(keys: Sequence[str]) -> Column:
-    return F.struct(*[F.col(k) for k in keys])
+    low, high = span.scalar().low, span.scalar().high
+    share = F.when(high > low, (at - low) / (high - low)).otherwise(0)
+    # Nulls sort first, so they go before block 1.
+    block = F.when(F.col(_HOT), F.coalesce(F.floor(share * (blocks - 1)) + 1, F.lit(0))).otherwise(0)
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(_BLOCK, block)
 
 
-def _carry(ranged: DataFrame, keys: Sequence[str], last_value: Column, combine: str) -> DataFrame:
-    """Per partition: its first key and the combined value of that key in earlier partitions.
-
-    Reads the checkpointed rows directly, in the JVM; the summary has one row
-    per partition.
-    """
-    bounds = ranged.groupBy(_PID).agg(
-        F.min(_key(keys)).alias("first_key"), F.max(_key(keys)).alias("last_key")
-    )
-    last_run = (
-        ranged.join(F.broadcast(bounds), _PID)
-        .where(_key(keys) == F.col("last_key"))
-        .groupBy(_PID)
-        .agg(last_value.alias("last_value"))
+def _scan(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None, out: str,
+    total: Column, merge: Callable[[str], Column], within: Callable[[Window], Column], add: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add ``out``: ``within`` the row's block, joined by ``add`` to the ``total`` of all earlier blocks of its key."""
+    rows = _in_blocks(df, keys, order, partitions)
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (
+        rows.where(_HOT).groupBy(*keys, _BLOCK).agg(total.alias("_total"))
+        .select(*keys, _BLOCK, merge("_total").over(earlier).alias(_EARLIER))
+        .where(F.col(_EARLIER).isNotNull())
     )
-    summary = bounds.join(last_run, _PID)
-    p, q = summary.alias("p"), summary.alias("q")
-    agg = F.sum if combine == "sum" else F.max
+    scanned = rows.withColumn(out, within(Window.partitionBy(*keys, _BLOCK).orderBy(*order)))
     return (
-        p.join(q, (F.col("q.last_key") == F.col("p.first_key")) & (F.col(f"q.{_PID}") < F.col(f"p.{_PID}")), "left")
-        .groupBy(F.col(f"p.{_PID}").alias(_PID), F.col("p.first_key").alias("first_key"))
-        .agg(agg(F.col("q.last_value")).alias("carry"))
+        scanned.join(sums, [*keys, _BLOCK], "left")
+        .withColumn(out, add(F.col(out), F.col(_EARLIER)))
+        .select(*[c for c in df.columns if c != out], out)
     )
 
 
-def _runs(pdf: pd.DataFrame, keys: Sequence[str]) -> pd.Series:
-    k = pdf[list(keys)]
-    new = (k != k.shift()).any(axis=1)
-    new.iloc[0] = True
-    return new.cumsum()
-
-
-def _count_scan(keys: Sequence[str], out: str):
-    def scan(batches):
-        prev_key, prev_n = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            run = _runs(pdf, keys)
-            local = pdf.groupby(run, sort=False).cumcount().astype("int64") + 1
-            first = tuple(pdf[list(keys)].iloc[0])
-            if prev_key is not None and first == prev_key:
-                local = local.where(run != 1, local + prev_n)
-            pdf[out] = local.to_numpy()
-            prev_key, prev_n = tuple(pdf[list(keys)].iloc[-1]), int(local.iloc[-1])
-            yield pdf
-
-    return scan
-
-
 def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    out: str = "cnt",
-    partitions: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "cnt", partitions: int | None = None
 ) -> DataFrame:
     """Add ``out``: rows of the same ``keys`` at or before this row in ``order``.
 
     Per key the values run 1, 2, ..., n.  Rows tied on every ``order`` column
-    take their counts in scan order.  Keys must not be null.
+    take their counts in any order.  Keys must not be null.  The first order
+    column must be a number or a time.
     """
-    ranged = _ranged(df, keys, order, partitions)
-    schema = StructType(ranged.schema.fields + [StructField(out, LongType(), False)])
-    local = ranged.mapInPandas(_count_scan(list(keys), out), schema)
-    carry = _carry(ranged, keys, F.count(F.lit(1)), "sum")
-    return (
-        local.join(F.broadcast(carry), _PID)
-        .withColumn(
-            out,
-            F.when(_key(keys) == F.col("first_key"), F.col(out) + F.coalesce("carry", F.lit(0))).otherwise(F.col(out)),
-        )
-        .drop(_PID, "first_key", "carry")
-    )
-
-
-def _prior_max_scan(keys: Sequence[str], value: str, out: str):
-    def scan(batches):
-        prev_key, prev_max = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            run = _runs(pdf, keys)
-            vals = pdf[value].astype("Int64")
-            running = vals.groupby(run, sort=False).cummax()
-            prior = running.groupby(run, sort=False).shift(1).astype("Int64")
-            first = tuple(pdf[list(keys)].iloc[0])
-            if prev_key is not None and first == prev_key and prev_max is not None:
-                in_first = run == 1
-                prior = prior.where(~in_first, prior.fillna(prev_max).clip(lower=prev_max))
-                running = running.where(~in_first, running.clip(lower=prev_max))
-            pdf[out] = prior
-            prev_key = tuple(pdf[list(keys)].iloc[-1])
-            last = running.iloc[-1]
-            prev_max = None if pd.isna(last) else int(last)
-            yield pdf
-
-    return scan
+    return _scan(
+        df, keys, order, partitions, out, F.count("*"), F.sum,
+        lambda block: F.row_number().over(block).cast("long"), lambda here, before: here + F.coalesce(before, F.lit(0)))
 
 
 def prior_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    out: str = "prior_max",
-    partitions: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "prior_max", partitions: int | None = None
 ) -> DataFrame:
-    """Add ``out``: the greatest ``value`` (a long) among earlier rows of the same key.
+    """Add ``out``: the greatest ``value`` among earlier rows of the same key.
 
-    Null for a key's first row.  Keys must not be null.
+    Null for a key's first row.  Keys must not be null.  The first order
+    column must be a number or a time.
     """
-    ranged = _ranged(df, keys, order, partitions)
-    schema = StructType(ranged.schema.fields + [StructField(out, LongType(), True)])
-    local = ranged.mapInPandas(_prior_max_scan(list(keys), value, out), schema)
-    carry = _carry(ranged, keys, F.max(value), "max")
-    return (
-        local.join(F.broadcast(carry), _PID)
-        .withColumn(
-            out,
-            F.when(_key(keys) == F.col("first_key"), F.greatest(F.col(out), F.col("carry"))).otherwise(F.col(out)),
-        )
-        .drop(_PID, "first_key", "carry")
-    )
-
-
-_ship.by_value(sys.modules[__name__])
+    return _scan(
+        df, keys, order, partitions, out, F.max(value), F.max,
+        lambda block: F.max(value).over(block.rowsBetween(Window.unboundedPreceding, -1)), F.greatest)
