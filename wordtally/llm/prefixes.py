@@ -88,13 +88,12 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     reached. One that is alone needs no further block, as its remaining nodes form a single line.
     A second ROLLUP over the nodes, last block first, adds up the subtrees.
 
-    Turns with equal numbers are ordered by role and text, repeated rows are repeated turns, and rows
-    without a conv_id take no part. Without conversations there is no node. Other columns are ignored.
+    Different turns with equal numbers stand in the same order in every conversation, repeated rows are
+    repeated turns, and rows without a conv_id take no part. Without conversations there is no node. Other columns are ignored.
     """
     clean = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    clean = running_count(clean, ["conv_id"], ["turn", "role", "text"], "depth").select(
-        "conv_id", "depth", _turn_id().alias("id")).checkpoint()
+        "conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]).select("conv_id", "turn", _turn_id().alias("id"))
+    clean = running_count(clean, ["conv_id"], ["turn", "id"], "depth").select("conv_id", "depth", "id").checkpoint()
     ids = clean.select("conv_id", "depth")
     if conversations is not None:
         ids = ids.union(conversations.where("conv_id IS NOT NULL").select("conv_id", F.lit(0).cast("long")))
