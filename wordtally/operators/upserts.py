@@ -8,23 +8,25 @@ window lose to a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_upsert(entries: DataFrame, counts: DataFrame, hash_key: str) -> DataFrame:
+def hash_upsert(entries: DataFrame, counts: DataFrame, hash_key: str, store: DataFrame | None = None) -> DataFrame:
     """Store every ``counts`` row (word, cnt) as field ``word`` of hash ``hash_key``.
 
     The value becomes ``cnt`` as a decimal string, inserted when missing and
     replacing the old value otherwise; the hash keeps its expiry (null for a
     new hash).  Other entries are unchanged.  ``counts`` must hold one row per
-    word.
+    word.  Where ``entries`` is only a part of a store, ``store`` is all of it.
     """
     new = counts.select(
         F.lit(hash_key).alias("key"), F.col("word").alias("field"), F.col("cnt").cast("string").alias("value")
     )
     expiry = (
-        entries.where(F.col("key") == hash_key)
+        (entries if store is None else store).where(F.col("key") == hash_key)
         .groupBy("key")
         .agg(F.max("expires_at").alias("hash_expires_at"))
     )
@@ -57,14 +59,16 @@ def key_upsert(entries: DataFrame, latest: DataFrame, prefix: str, ttl_seconds:
     return kept.select("key", "field", "value", "expires_at").unionByName(new)
 
 
-def store_upsert(store: DataFrame, latest: DataFrame) -> DataFrame:
+def store_upsert(store: DataFrame, latest: DataFrame, give_ids: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge ``latest`` (word, cnt, window_end) into a result table (id, name, cnt, update_time).
 
     Every row whose name equals the word gets ``cnt`` and ``update_time =
     window_end``, unless it already holds a newer time, so an older window
     never overwrites a newer one and a replay changes nothing.  A word
-    without a row adds one with a fresh id above every stored id.  Ids never
-    change and repeated names stay repeated.
+    without a row adds one.  Ids never change and repeated names stay repeated.
+
+    ``give_ids`` turns the new names into (name, id), such as the ``ids`` of an
+    ``IdRegister``.  Without it new ids lie above every id in ``store``.
     """
     upd = latest.select(
         F.col("word").alias("name"), F.col("cnt").alias("new_cnt"), F.col("window_end").alias("new_time")
@@ -78,14 +82,10 @@ def store_upsert(store: DataFrame, latest: DataFrame) -> DataFrame:
         F.when(newer, F.col("new_cnt")).otherwise(F.col("cnt")).alias("cnt"),
         F.when(newer, F.col("new_time")).otherwise(F.col("update_time")).alias("update_time"),
     )
-    top = store.agg(F.max("id")).first()[0] or 0
-    inserted = (
-        upd.join(store.select("name"), "name", "left_anti")
-        .select(
-            (F.lit(top) + 1 + F.monotonically_increasing_id()).alias("id"),
-            "name",
-            F.col("new_cnt").alias("cnt"),
-            F.col("new_time").alias("update_time"),
-        )
-    )
-    return updated.unionByName(inserted)
+    new = upd.join(store.select("name"), "name", "left_anti")
+    if give_ids is None:
+        top = store.agg(F.max("id")).first()[0] or 0
+        new = new.withColumn("id", F.lit(top) + 1 + F.monotonically_increasing_id())
+    else:
+        new = new.join(give_ids(new.select("name")), "name")
+    return updated.unionByName(new.select("id", "name", F.col("new_cnt").alias("cnt"), F.col("new_time").alias("update_time")))

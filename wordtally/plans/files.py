@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtally.operators.counts import word_totals
 from wordtally.operators.tokens import drop_empty_names, route_by_prefix as tag_routes
 from wordtally.operators.tokens import select_route as only_route
-from wordtally.operators.upserts import hash_upsert
 from wordtally.plans.inputs import inbox_lines, inbox_tokens
+from wordtally.sinks.latest import latest_in_hash
 from wordtally.sinks.text import read_pairs, write_pairs
 from wordtally.sources.tables import read_table
 from wordtally.streaming.runner import run_folder
@@ -53,7 +53,10 @@ def select_route(spark: SparkSession, base: str) -> DataFrame:
     return word_totals(only_route(tag_routes(inbox_tokens(spark, base), "kafka_"), "kafka"))
 
 
-def hash_upsert_totals(spark: SparkSession, base: str) -> DataFrame:
+def hash_upsert_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after writing the inbox token totals into hash ``wordcount``."""
-    totals = drop_empty_names(word_count(spark, base))
-    return hash_upsert(read_table(spark, base, "kv_entries"), totals, "wordcount")
+    totals = drop_empty_names(word_count(spark, base)).persist()
+    store = latest_in_hash(spark, f"{run or run_folder(spark, 'totals')}/store", read_table(spark, base, "kv_entries"))
+    store.write(totals)
+    totals.unpersist()
+    return store.table.read()

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from wordtally.functions.formats import kafka_key, kafka_value
 from wordtally.operators.counts import latest_per_key, union_all, window_counts, word_totals
 from wordtally.operators.tokens import drop_empty_names, tokenize
-from wordtally.operators.upserts import hash_upsert, key_upsert, store_upsert
 from wordtally.plans.inputs import MAIN_TOPIC, THRESHOLD, TIMES
+from wordtally.sinks.latest import LatestCounts, latest_in_hash, latest_in_keys, latest_in_table
 from wordtally.sinks.text import pair_lines
+from wordtally.sinks.topic import BusTopic, FolderTopic
 from wordtally.sources.files import file_line_rows, files_stream
 from wordtally.sources.socket import socket_lines_stream
 from wordtally.sources.tables import read_table, table_stream_path as table_path
@@ -30,7 +31,6 @@ from wordtally.sources.topic import BUS_RECORD_SCHEMA, distinct_records, quarant
 from wordtally.streaming.alerts import alerts_stream, finish_alerts
 from wordtally.streaming.runner import run_available, run_batches, run_folder
 from wordtally.streaming.state import RUNNING_COUNT_SCHEMA, RunningCount, use_rocksdb
-from wordtally.streaming.tables import VersionedTable
 from wordtally.streaming.windows import open_windows
 
 # Allowed lateness of records in jobs with time windows: a record may arrive up
@@ -195,61 +195,114 @@ def union_window_count(spark: SparkSession, base: str, lateness: str = RECORD_LA
     return _read_batches(spark, f"{run}/windows").unionByName(final)
 
 
-def _latest_into_store(spark: SparkSession, base: str, name: str, merge, initial: DataFrame, run: str | None) -> DataFrame:
-    """Merge each batch of closed 8-second windows into a versioned store table.
+def _kept(result: DataFrame, run: str) -> DataFrame:
+    """A result written to its own folder, as later runs change what it was made from."""
+    folder = f"{run}/result-{uuid.uuid4().hex}"
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
 
-    ``merge(store, latest)`` gets the store and each word's latest closed
-    window (word, cnt, window_end) and returns the new store.  Windows still
-    open at the end go into the result only, so that a later run can go on
-    counting them.
+
+def _latest(windows: DataFrame) -> DataFrame:
+    return drop_empty_names(latest_per_key(windows))
+
+
+def _latest_into(spark: SparkSession, base: str, store: LatestCounts, run: str) -> DataFrame:
+    """Merge each batch of closed 8-second windows into ``store``; return the store.
+
+    Windows still open at the end go into the result only, so that a later
+    run can go on counting them.
     """
-    run = run or run_folder(spark, name)
-    table = VersionedTable(spark, f"{run}/store", initial)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = _latest(batch).persist()
+        store.write(latest, batch_id)
+        latest.unpersist()
+
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
-    merged = lambda store, windows: merge(store, drop_empty_names(latest_per_key(windows)))
-    run_batches(counts, lambda batch, version: table.write(merged(table.read_before(version), batch), version), f"{run}/checkpoint", "append")
-    result = f"{run}/result-{uuid.uuid4().hex}"
-    merged(table.latest(), open_windows(spark, f"{run}/checkpoint")).write.parquet(result)
-    return spark.read.parquet(result)
+    run_batches(counts, handle, f"{run}/checkpoint", "append")
+    return _kept(store.read_with(_latest(open_windows(spark, f"{run}/checkpoint"))), run)
 
 
 def latest_count_hash(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after keeping each word's latest 8-second count in hash ``wordcount``."""
-    entries = read_table(spark, base, "kv_entries")
-    return _latest_into_store(
-        spark, base, "latest-hash", lambda store, latest: hash_upsert(store, latest, "wordcount"), entries, run
-    )
+    run = run or run_folder(spark, "latest-hash")
+    return _latest_into(spark, base, latest_in_hash(spark, f"{run}/store", read_table(spark, base, "kv_entries")), run)
 
 
 def latest_count_kv_ttl(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after keeping each word's latest count as ``cnt:<word>`` expiring in an hour."""
-    entries = read_table(spark, base, "kv_entries")
-    return _latest_into_store(
-        spark, base, "latest-keys", lambda store, latest: key_upsert(store, latest, "cnt:", 3600), entries, run
-    )
+    run = run or run_folder(spark, "latest-keys")
+    return _latest_into(spark, base, latest_in_keys(spark, f"{run}/store", read_table(spark, base, "kv_entries")), run)
 
 
 def latest_count_store_upsert(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The result table after merging each word's latest 8-second count by name."""
-    table = read_table(spark, base, "word_store")
-    return _latest_into_store(spark, base, "latest-store", store_upsert, table, run)
+    run = run or run_folder(spark, "latest-store")
+    return _latest_into(spark, base, latest_in_table(spark, f"{run}/store", read_table(spark, base, "word_store")), run)
+
+
+def _count_records(counts: DataFrame) -> DataFrame:
+    return counts.select(kafka_key(F.col("word")).alias("key"), kafka_value(F.col("word"), F.col("cnt")).alias("value"), "window_end")
+
 
+def window_count_to_topic(
+    spark: SparkSession, base: str, run: str | None = None, topic: FolderTopic | BusTopic | None = None
+) -> DataFrame:
+    """Publish each 8-second word count as a keyed record with its window end; return what was published.
 
-def window_count_to_topic(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    """Each 8-second word count as a keyed record with its window end, as sent to a topic."""
+    ``topic`` is the sink, by default the folder ``word-counts`` of the run.
+    Windows still open at the end are part of the result and are published
+    by a later run, once they are final.
+    """
     run = run or run_folder(spark, "window-records")
+    topic = topic or FolderTopic(spark, f"{run}/word-counts")
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
+    run_batches(counts, lambda batch, batch_id: topic.write(_count_records(batch), batch_id), f"{run}/checkpoint", "append")
+    return _kept(topic.read().unionByName(_count_records(open_windows(spark, f"{run}/checkpoint"))), run)
 
-    def records(df: DataFrame) -> DataFrame:
-        return df.select(
-            kafka_key(F.col("word")).alias("key"),
-            kafka_value(F.col("word"), F.col("cnt")).alias("value"),
-            "window_end",
-        )
 
-    run_available(records(counts), f"{run}/out", f"{run}/checkpoint")
-    emitted = spark.read.parquet(f"{run}/out")
-    return emitted.unionByName(records(open_windows(spark, f"{run}/checkpoint")))
+def window_count_fanout(
+    spark: SparkSession, base: str, run: str | None = None, topic: FolderTopic | BusTopic | None = None
+) -> DataFrame:
+    """Feed 8-second word counts to the output topic, the store's hash and the result table from one stream.
+
+    The topic is read and counted once. Each batch of closed windows is shown
+    on the console (its first rows) and then written to the three sinks. A
+    batch that was stopped between two sinks is written again when the job
+    goes on, and each sink takes it once.
+
+    Returns what the sinks hold for every non-empty word seen: word, published
+    (its records), total (the sum of their counts), hash_value, stored_cnt and
+    update_time. Windows still open at the end are part of the result and
+    reach the sinks in a later run.
+    """
+    run = run or run_folder(spark, "fanout")
+    topic = topic or FolderTopic(spark, f"{run}/word-counts")
+    in_hash = latest_in_hash(spark, f"{run}/hash", read_table(spark, base, "kv_entries"))
+    in_table = latest_in_table(spark, f"{run}/table", read_table(spark, base, "word_store"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.show(truncate=False)
+        topic.write(_count_records(batch), batch_id)
+        latest = _latest(batch)
+        in_hash.write(latest, batch_id)
+        in_table.write(latest, batch_id)
+        batch.unpersist()
+
+    counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
+    run_batches(counts, handle, f"{run}/checkpoint", "append")
+
+    still_open = open_windows(spark, f"{run}/checkpoint")
+    latest = _latest(still_open)
+    count = F.regexp_extract(F.decode("value", "UTF-8"), r" value:(\d+)$", 1).cast("long")
+    published = topic.read().unionByName(_count_records(still_open)).groupBy(F.decode("key", "UTF-8").alias("word")).agg(
+        F.count("*").alias("published"), F.sum(count).alias("total"))
+    fields = in_hash.read_with(latest).where("key = 'wordcount'").select(F.col("field").alias("word"), F.col("value").alias("hash_value"))
+    # Rows that share a name hold the same count once the word has been seen.
+    stored = in_table.read_with(latest).groupBy(F.col("name").alias("word")).agg(
+        F.max_by("cnt", "update_time").alias("stored_cnt"), F.max("update_time").alias("update_time"))
+    return _kept(published.where("word <> ''").join(fields, "word", "left").join(stored, "word", "left"), run)
 
 
 def busy_word_alerts(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:

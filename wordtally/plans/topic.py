@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.formats import kafka_key, kafka_value
 from wordtally.operators.alerts import pending_breaches as with_pending
 from wordtally.operators.alerts import threshold_alerts, threshold_breaches as breaches_of
 from wordtally.operators.audit import late_records as late_of
@@ -15,7 +14,6 @@ from wordtally.operators.counts import union_all, window_counts, word_totals
 from wordtally.operators.scan import running_count as running_of
 from wordtally.operators.sketches import approx_distinct_per_window, heavy_hitters
 from wordtally.operators.tokens import drop_empty_names, keep_listed, route_by_prefix, tokenize
-from wordtally.operators.upserts import hash_upsert, key_upsert, store_upsert
 from wordtally.plans.inputs import (
     THRESHOLD,
     TIMES,
@@ -97,34 +95,6 @@ def stamp_update_time(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def window_count_records(spark: SparkSession, base: str) -> DataFrame:
-    """Each 8-second word count as a keyed bus record, with its window end."""
-    counts = window_count(spark, base, "8 seconds")
-    return counts.select(
-        kafka_key(F.col("word")).alias("key"),
-        kafka_value(F.col("word"), F.col("cnt")).alias("value"),
-        "window_end",
-    )
-
-
-def latest_count_hash(spark: SparkSession, base: str) -> DataFrame:
-    """The store after writing each word's latest 8-second count into hash ``wordcount``."""
-    latest = drop_empty_names(latest_per_key(spark, base))
-    return hash_upsert(read_table(spark, base, "kv_entries"), latest, "wordcount")
-
-
-def latest_count_kv_ttl(spark: SparkSession, base: str) -> DataFrame:
-    """The store after writing each word's latest count as key ``cnt:<word>``, expiring in an hour."""
-    latest = drop_empty_names(latest_per_key(spark, base))
-    return key_upsert(read_table(spark, base, "kv_entries"), latest, "cnt:", 3600)
-
-
-def latest_count_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The result table after merging each word's latest 8-second count by name."""
-    latest = drop_empty_names(latest_per_key(spark, base))
-    return store_upsert(read_table(spark, base, "word_store"), latest)
-
-
 def threshold_breaches(spark: SparkSession, base: str) -> DataFrame:
     """30-second word counts above the threshold."""
     counts = window_count(spark, base, "30 seconds")
