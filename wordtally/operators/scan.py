@@ -91,6 +91,20 @@ def running_count(
         lambda block: F.row_number().over(block).cast("long"), lambda here, before: here + F.coalesce(before, F.lit(0)))
 
 
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "total", partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and earlier rows of the same key.
+
+    ``order`` must tell the rows of a key apart.  Keys must not be null.  The
+    first order column must be a number or a time.
+    """
+    return _scan(
+        df, keys, order, partitions, out, F.sum(value), F.sum,
+        lambda block: F.sum(value).over(block.rowsBetween(Window.unboundedPreceding, 0)),
+        lambda here, before: here + F.coalesce(before, F.lit(0)))
+
+
 def prior_max(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "prior_max", partitions: int | None = None
 ) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.formats import kafka_key, kafka_value
 from wordtally.operators.counts import latest_per_key, union_all, window_counts, word_totals
+from wordtally.operators.scan import running_sum
+from wordtally.operators.sketches import check_counters, frequent_words, heavy_words, merge_frequent
 from wordtally.operators.tokens import drop_empty_names, tokenize
 from wordtally.plans.inputs import MAIN_TOPIC, THRESHOLD, TIMES
 from wordtally.sinks.latest import LatestCounts, latest_in_hash, latest_in_keys, latest_in_table
@@ -29,8 +31,9 @@ from wordtally.sources.socket import socket_lines_stream
 from wordtally.sources.tables import read_table, table_stream_path as table_path
 from wordtally.sources.topic import BUS_RECORD_SCHEMA, distinct_records, quarantine_records, record_lines, records_stream, valid_records
 from wordtally.streaming.alerts import alerts_stream, finish_alerts
-from wordtally.streaming.runner import run_available, run_batches, run_folder
-from wordtally.streaming.state import RUNNING_COUNT_SCHEMA, RunningCount, use_rocksdb
+from wordtally.streaming.runner import run_available, run_batches, run_counting_dropped, run_folder
+from wordtally.streaming.state import use_rocksdb
+from wordtally.streaming.tables import Batches, BucketedTable
 from wordtally.streaming.windows import open_windows
 
 # Allowed lateness of records in jobs with time windows: a record may arrive up
@@ -123,25 +126,48 @@ def console_sink(spark: SparkSession, base: str, run: str | None = None) -> Data
 
 
 def file_running_count(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    """Per token of the inbox files, the count of its word so far, as a stream."""
-    use_rocksdb(spark)
+    """Per token of the inbox files, the count of its word so far, as a stream.
+
+    Each batch numbers its tokens from the totals of earlier batches on. The
+    totals come first in their word's order, and a very common word is
+    numbered in many blocks at once.
+    """
     run = run or run_folder(spark, "file-running-count")
-    tokens = tokenize(_file_lines(spark, base), position=False)
-    counted = tokens.groupBy("word").transformWithStateInPandas(
-        RunningCount(), RUNNING_COUNT_SCHEMA, "Append", "None"
-    )
-    run_available(counted, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    out = Batches(spark, f"{run}/out", "word string, cnt long")
+    totals = BucketedTable(spark, f"{run}/totals", ["word"], spark.createDataFrame([], "word string, cnt long"))
+    place = ["file_id", "line_no", "pos"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tokens = batch.withColumn("n", F.lit(1).cast("long")).persist()
+        words = word_totals(tokens).persist()
+        before = totals.read(words).join(words.select("word"), "word", "left_semi").withColumnRenamed("cnt", "n")
+        counted = running_sum(tokens.unionByName(before, allowMissingColumns=True), ["word"], place, "n", "cnt")
+        out.write(counted.where("pos IS NOT NULL").select("word", "cnt"), batch_id)
+        add = lambda part: part.unionByName(words).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        totals.update(words, add, batch_id + 1)
+        tokens.unpersist()
+        words.unpersist()
+
+    run_batches(tokenize(_file_lines(spark, base), ["file_id", "line_no"]), handle, f"{run}/checkpoint", "append")
+    return out.read()
 
 
 def _windows_to_end(stream_counts: DataFrame, run: str, keys=("word",)) -> DataFrame:
-    """Run a windowed count to the end of its input: emitted windows plus those still open."""
+    """Run a windowed count to the end of its input: emitted windows plus those still open.
+
+    The number of rows that came too late is kept with the run, see :func:`dropped_rows`.
+    """
     spark = stream_counts.sparkSession
-    run_available(stream_counts, f"{run}/out", f"{run}/checkpoint")
+    run_counting_dropped(stream_counts, f"{run}/out", f"{run}/checkpoint", f"{run}/dropped")
     emitted = spark.read.parquet(f"{run}/out")
     return emitted.unionByName(open_windows(spark, f"{run}/checkpoint", keys))
 
 
+def dropped_rows(spark: SparkSession, run: str) -> int:
+    """Rows that a windowed count with the folder ``run`` has dropped as too late, over all its runs."""
+    return spark.read.parquet(f"{run}/dropped").agg(F.sum("dropped")).first()[0]
+
+
 def socket_window_count(spark: SparkSession, base: str, lateness: str = "1 minute", run: str | None = None) -> DataFrame:
     """Tokens received over TCP per 15-second window, each window emitted once closed."""
     run = run or run_folder(spark, "socket-windows")
@@ -157,6 +183,37 @@ def window_count_stream(spark: SparkSession, base: str, run: str | None = None)
     return _windows_to_end(counts, run)
 
 
+def heavy_hitter_stream(
+    spark: SparkSession, base: str, run: str | None = None, size: str = "10 minutes", share: float = 0.01, slack: float = 0.5,
+    counters: int = 1000,
+) -> DataFrame:
+    """Words with at least ``share`` of a window's main-topic tokens, found on a stream with bounded memory.
+
+    Each batch is summed up as at most ``counters`` frequent words per window,
+    which are merged into those of earlier batches. A window is reported and
+    leaves the state once no record can reach it any more; windows still open
+    at the end are part of the result. The bounds of ``heavy_hitters`` hold
+    with half the slack, as summaries lose a little twice.
+    """
+    check_counters(counters, share, slack / 2)
+    run = run or run_folder(spark, "heavy-hitters")
+    schema = "window_start timestamp, word string, est long"
+    state = BucketedTable(spark, f"{run}/state", ["window_start"], spark.createDataFrame([], schema))
+    out = Batches(spark, f"{run}/out", "window_start timestamp, window_end timestamp, word string")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        held = state.read().unionByName(frequent_words(batch, "timestamp", size, counters))
+        merged = merge_frequent(held, counters).persist()
+        newest = F.lit(merged.agg(F.max("window_start")).first()[0])
+        closed = F.col("window_start") + F.expr(f"INTERVAL {size}") + F.expr(f"INTERVAL {RECORD_LATENESS}") <= newest
+        out.write(heavy_words(merged.where(closed), size, share, slack), batch_id)
+        state.update(merged, lambda part: merged.where(~closed), batch_id + 1)
+        merged.unpersist()
+
+    run_batches(_main_tokens(spark, base), handle, f"{run}/checkpoint", "append")
+    return _kept(out.read().unionByName(heavy_words(state.read(), size, share, slack)), run)
+
+
 def stream_word_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Running token totals of the main topic; each batch writes the totals it changed."""
     run = run or run_folder(spark, "word-totals")

@@ -61,7 +61,10 @@ def topic_word_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_count(spark: SparkSession, base: str) -> DataFrame:
-    """For every token, occurrences of its word so far in (timestamp, partition, offset, pos) order."""
+    """For every token, occurrences of its word so far in (timestamp, partition, offset, pos) order.
+
+    ``streams.stream_word_totals`` is its stream form: each batch gives the new totals of the words it changed.
+    """
     tokens = topic_tokens(spark, base).select("timestamp", "partition", "offset", "pos", "word")
     counted = running_of(tokens, ["word"], ["timestamp", "partition", "offset", "pos"])
     return counted.select("partition", "offset", "pos", "word", "cnt")
