@@ -1,7 +1,7 @@
 """Jobs over bus records compared with plain Python versions of their definitions."""
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -162,3 +162,46 @@ def test_heavy_hitters_bounds(spark, base):
     never = {k for k, n in counts.items() if n < 0.005 * totals[k[0]]}
     assert must <= got
     assert not (got & never)
+
+
+def test_alert_sources(spark, base):
+    producers = {(r["topic"], r["partition"], r["offset"]): r["key"] for r in pq.read_table(f"{base}/topic_records.parquet").to_pylist()}
+    sent = defaultdict(lambda: defaultdict(Counter))
+    for t, p, o, ts, i, w in brute.topic_tokens(base):
+        sent[w][brute.window_start(ts, 30)][producers[t, p, o]] += 1
+    want = []
+    for word, windows in sent.items():
+        breaches = sorted(start for start, by_key in windows.items() if by_key.total() > 10)
+        for i in range(0, len(breaches) - 2, 3):
+            by_key = sum((windows[start] for start in breaches[i : i + 3]), Counter())
+            fired = breaches[i + 2] + dt.timedelta(seconds=30)
+            want += [(word, fired, key, n, n / by_key.total()) for key, n in by_key.items()]
+    assert want
+    assert_same_bag(spark_rows(topic.alert_sources(spark, base), ["word", "fired_at", "producer", "cnt", "share"]), want)
+
+
+def test_trending_words(spark, base):
+    counts = brute.window_counts(base, 300)
+    starts = {s for s, *_ in counts}
+    want = []
+    for start in starts:
+        before = start - dt.timedelta(minutes=5)
+        if before not in starts:
+            continue
+        rises = [(counts.get((before, start, w), 0) - n, w.encode(), n) for (s, e, w), n in counts.items() if s == start]
+        best = sorted(r for r in rises if r[0] < 0)[:10]
+        want += [(start, start + dt.timedelta(minutes=5), place, w.decode(), n, -r) for place, (r, w, n) in enumerate(best, 1)]
+    got = spark_rows(topic.trending_words(spark, base), ["window_start", "window_end", "place", "word", "cnt", "rise"])
+    assert_same_bag(got, want)
+
+
+def test_store_drift_audit(spark, base):
+    stored = {"hash": {}, "table": {}}
+    for r in pq.read_table(f"{base}/kv_entries.parquet").to_pylist():
+        if r["key"] == "wordcount":
+            stored["hash"].setdefault(r["field"], set()).add(r["value"])
+    for r in pq.read_table(f"{base}/word_store.parquet").to_pylist():
+        stored["table"].setdefault(r["name"], set()).add(str(r["cnt"]))
+    want = [(store, w, n, v) for w, (n, _) in brute.latest(base, 8).items() if w for store, held in stored.items()
+            for v in held.get(w, {None}) if v != str(n)]
+    assert_same_bag(spark_rows(topic.store_drift_audit(spark, base), ["store", "word", "expected", "stored"]), want)

@@ -52,6 +52,32 @@ def threshold_alerts(
     )
 
 
+def alert_sources(counts: DataFrame, threshold: int = 10, times: int = 2) -> DataFrame:
+    """Who sent the words that caused alerts: word, fired_at, producer, cnt and share, per alert and producer.
+
+    ``counts`` holds one row per word, window_end and producer.  Which windows
+    belong to an alert is only known once its last breach has come, so the
+    counts per producer are joined to the windows of complete alerts.  ``cnt``
+    covers all windows of the alert, and its shares sum to 1.
+    """
+    run = times + 1
+    windows = threshold_breaches(counts.groupBy("word", "window_end").agg(F.sum("cnt").alias("cnt")), threshold)
+    number = F.row_number().over(Window.partitionBy("word").orderBy("window_end")) - 1
+    alert = Window.partitionBy("word", "alert_no")
+    windows = (
+        windows.withColumn("alert_no", F.floor(number / run))
+        .select("word", "window_end", F.count(F.lit(1)).over(alert).alias("breaches"),
+                F.max("window_end").over(alert).alias("fired_at"), F.sum("cnt").over(alert).alias("total"))
+        .where(F.col("breaches") == run)
+    )
+    return (
+        counts.join(windows, ["word", "window_end"])
+        .groupBy("word", "fired_at", "producer")
+        .agg(F.sum("cnt").alias("cnt"), F.first("total").alias("total"))
+        .select("word", "fired_at", "producer", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
+    )
+
+
 def pending_breaches(
     counts: DataFrame,
     threshold: int = 10,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtally.operators.counts import word_totals
 from wordtally.operators.tokens import drop_empty_names, route_by_prefix as tag_routes
 from wordtally.operators.tokens import select_route as only_route
+from wordtally.operators.trends import keywords
 from wordtally.plans.inputs import inbox_lines, inbox_tokens
 from wordtally.sinks.latest import latest_in_hash
 from wordtally.sinks.text import read_pairs, write_pairs
@@ -53,6 +54,12 @@ def select_route(spark: SparkSession, base: str) -> DataFrame:
     return word_totals(only_route(tag_routes(inbox_tokens(spark, base), "kafka_"), "kafka"))
 
 
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten words that best set each inbox file apart from the others."""
+    tokens = inbox_tokens(spark, base).where("word <> ''")
+    return keywords(tokens, read_table(spark, base, "text_files"))
+
+
 def hash_upsert_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The store after writing the inbox token totals into hash ``wordcount``."""
     totals = drop_empty_names(word_count(spark, base)).persist()

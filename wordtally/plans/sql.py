@@ -97,6 +97,13 @@ SELECT file_id, line_no, pos, word,
 INBOX_KAFKA_ROUTE_TOTALS_SQL = _INBOX_TOKENS + """
 SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens WHERE starts_with(word, 'kafka_') GROUP BY word"""
 
+INBOX_KEYWORDS_SQL = _INBOX_TOKENS + """,
+in_file AS (SELECT file_id, word, CAST(count(*) AS BIGINT) AS cnt FROM tokens WHERE word <> '' GROUP BY file_id, word),
+held AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM in_file),
+scored AS (SELECT *, round(cnt * ln((SELECT count(*) FROM text_files) / files), 6) AS score FROM held),
+placed AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS place FROM scored WHERE score > 0)
+SELECT file_id, place, word, cnt, files, score FROM placed WHERE place <= 10"""
+
 INBOX_TOTALS_INTO_HASH_SQL = _INBOX_TOKENS + """,
 totals AS (SELECT word, CAST(count(*) AS VARCHAR) AS value FROM tokens WHERE word <> '' GROUP BY word),
 expiry AS (SELECT max(expires_at) AS e FROM kv_entries WHERE key = 'wordcount')
@@ -243,3 +250,11 @@ WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp", value FROM t
 SELECT topic, partition, "offset", "timestamp",
        CASE WHEN value IS NULL THEN 'null_value' ELSE 'invalid_utf8' END AS reason
 FROM r WHERE value IS NULL OR try(decode(value)) IS NULL"""
+
+LATE_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", epoch_us("timestamp") AS us FROM topic_records
+           WHERE topic = 'feed.main' AND value IS NOT NULL),
+p AS (SELECT us - us % 30000000 AS start_us, max(us) OVER (PARTITION BY partition ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000000 AS watermark FROM r)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 30000000) AS window_end, count(*) AS records,
+       count(*) FILTER (WHERE start_us + 30000000 <= watermark) AS dropped FROM p GROUP BY start_us"""

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators.alerts import pending_breaches as with_pending
+from wordtally.operators.alerts import alert_sources as sources_of
 from wordtally.operators.alerts import threshold_alerts, threshold_breaches as breaches_of
 from wordtally.operators.audit import late_records as late_of
+from wordtally.operators.audit import late_report, store_drift
 from wordtally.operators.audit import redelivery_audit as audit_of
 from wordtally.operators.counts import latest_per_key as latest_of
 from wordtally.operators.counts import union_all, window_counts, word_totals
 from wordtally.operators.scan import running_count as running_of
 from wordtally.operators.sketches import approx_distinct_per_window, heavy_hitters
 from wordtally.operators.tokens import drop_empty_names, keep_listed, route_by_prefix, tokenize
+from wordtally.operators.trends import rising_words
 from wordtally.plans.inputs import (
+    MAIN_TOPIC,
     THRESHOLD,
     TIMES,
     topic_lines,
     topic_tokens,
 )
 from wordtally.sources.tables import read_table
-from wordtally.sources.topic import distinct_records, quarantine_records
+from wordtally.sources.topic import RECORD_COLUMNS, distinct_records, quarantine_records, record_lines
 
 
 def decode_records(spark: SparkSession, base: str) -> DataFrame:
@@ -115,6 +119,30 @@ def busy_word_alerts(spark: SparkSession, base: str) -> DataFrame:
     return threshold_alerts(window_count(spark, base, "30 seconds"), THRESHOLD, TIMES)
 
 
+def alert_sources(spark: SparkSession, base: str) -> DataFrame:
+    """For every busy-word alert, the producers that sent the word and how much each contributed."""
+    records = distinct_records(read_table(spark, base, "topic_records"), (MAIN_TOPIC,), columns=(*RECORD_COLUMNS, "key"))
+    tokens = tokenize(record_lines(records, "key"), ["timestamp", "key"], position=False)
+    return sources_of(window_counts(tokens, "timestamp", "30 seconds", ["word", "key"]).withColumnRenamed("key", "producer"), THRESHOLD, TIMES)
+
+
+def trending_words(spark: SparkSession, base: str, size: str = "5 minutes") -> DataFrame:
+    """The ten words that rose most in each window against the window before."""
+    return rising_words(window_count(spark, base, size), size)
+
+
+def store_drift_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Words whose count in the hash ``wordcount`` or the result table is missing or differs from a recount."""
+    in_hash = read_table(spark, base, "kv_entries").where("key = 'wordcount'").select(F.col("field").alias("word"), F.col("value").alias("stored"))
+    in_table = read_table(spark, base, "word_store").select(F.col("name").alias("word"), F.col("cnt").cast("string").alias("stored"))
+    return store_drift(drop_empty_names(latest_per_key(spark, base)), {"hash": in_hash, "table": in_table})
+
+
+def window_count_late_report(spark: SparkSession, base: str, delay: str = "1 minute") -> DataFrame:
+    """Per 30-second window, the main-topic records that a watermark of ``delay`` would drop."""
+    return late_report(topic_lines(spark, base), delay)
+
+
 def watched_word_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """5-second counts of watched words only."""
     kept = keep_listed(topic_tokens(spark, base), read_table(spark, base, "watch_words"))

@@ -102,8 +102,8 @@ def distinct_records(
     return records.select(*columns).distinct()
 
 
-def record_lines(records: DataFrame) -> DataFrame:
-    """Text lines of records with a value: topic, partition, offset, timestamp, line.
+def record_lines(records: DataFrame, *columns: str) -> DataFrame:
+    """Text lines of records with a value: topic, partition, offset, timestamp, line, and other ``columns``.
 
     The value is decoded as UTF-8 with invalid sequences replaced; spaces,
     tabs, newlines and carriage returns stay in the line.
@@ -114,6 +114,7 @@ def record_lines(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         decode_utf8(F.col("value")).alias("line"),
+        *columns,
     )
 
 
