@@ -121,7 +121,8 @@ def _first_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                     found.append((seed, run, key[row[piece]], start[piece] + first - at[piece], last - first))
                 if found:
                     seed, run, key, first, more = map(np.concatenate, zip(*found, strict=True))
-                    yield pack(bucket(seed, buckets), seeds=seed.astype(np.uint32), runs=run, keys=key,
+                    # Anchors have low hashes, which would all fall into the first buckets.
+                    yield pack(bucket(mix(seed), buckets), seeds=seed.astype(np.uint32), runs=run, keys=key,
                                firsts=first.astype(np.uint32), more=more.astype(np.uint16))
 
     def meet(table: pa.Table) -> pa.Table:
