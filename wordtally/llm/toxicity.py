@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,6 +103,15 @@ class WordWeights(dict):
         return weight
 
 
+def some_of_each_label(labelled: DataFrame, per_label: int, by: str) -> DataFrame:
+    """Up to ``per_label`` rows with toxic 0 and as many with 1, the first by a hash of the column ``by``.
+
+    Every task hands on only as many rows as are asked for.
+    """
+    first = lambda toxic: labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64(by), by).limit(per_label)
+    return first(0).unionByName(first(1))
+
+
 def score_toxicity(documents: DataFrame, labelled: DataFrame, per_label: int = 2000, rounds: int = 150) -> DataFrame:
     """Add the probability that a whole text is toxic, and its offending sentences.
 
@@ -113,9 +121,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, per_label: int = 2
     replace columns of those names. A null or empty text has no sentence and scores low; without
     anything to learn from, so does every text.
     """
-    order = W.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    known = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic")
-    sample = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label).toPandas()
+    known = labelled.where("text is not null").select("text", "toxic")
+    sample = some_of_each_label(known, per_label, "text").toPandas()
     weights, bias = train(list(sample["text"]), sample["toxic"].to_numpy(np.int64), rounds, max(3, len(sample) // 400))
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
@@ -146,11 +153,14 @@ def _places(data: bytes, chance: np.ndarray) -> list[dict]:
     return [{"start": starts[i], "end": ends[i][0], "score": float(chance[i])} for i in np.flatnonzero(chance >= 0.5)]
 
 
-def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
-    """Toxicity of every document; learned from four fifths of the labels, by a checksum of the id."""
+def document_toxicity(spark: SparkSession, base: str, per_label: int = 2000) -> DataFrame:
+    """Toxicity of every document; learned from four fifths of the labels, by a checksum of the id.
+
+    Up to ``per_label`` labels of each kind are chosen before any text is read for them.
+    """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     documents = read_table(spark, base, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_table(spark, base, "labels").select("doc_id", "toxic")
-    known = documents.where("not held_out").join(labels, "doc_id")
-    return score_toxicity(documents, known).select(
+    labels = read_table(spark, base, "labels").select("doc_id", "toxic").where(~held_out)
+    known = documents.join(F.broadcast(some_of_each_label(labels, per_label, "doc_id")), "doc_id")
+    return score_toxicity(documents, known, per_label).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
