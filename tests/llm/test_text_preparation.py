@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 
 import numpy as np
@@ -118,6 +119,21 @@ def test_pieces_join_to_the_document(documents, texts, vocabulary):
         assert ids[-1] == 1
 
 
+def test_token_ids_equal_plain_encoding(spark, data_root):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").limit(300).collect()]
+    # Made-up texts with special tokens and unusual white space.
+    odd = ["a <|endoftext|> b", "x<|endoftext|>y", "\ttab\x0b\x0c z ", "a\u3000b\u00a0", "İstanbul ½ ²", "", " ", None]
+    rows += [(-i, text) for i, text in enumerate(odd, 1)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), file).orderBy("doc_id", "start").collect()
+    found = {}
+    for p in pieces:
+        found[p["doc_id"]] = found.get(p["doc_id"], b"") + p["ids"]
+    plain = Tokenizer.from_file(file)
+    for key, text in rows:
+        assert np.frombuffer(found[key], "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids + [1]
+
+
 @pytest.fixture(scope="module")
 def vector_rows() -> list[tuple]:
     rng = np.random.default_rng(3)

@@ -14,17 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from wordtally.llm.hashing import parts_by_bytes
 from wordtally.sources.tables import read_table
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 #: Letters that lower-casing and composing leave as one letter each, then plain punctuation.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([.,;:!?]*)")
-#: Words remembered by a task before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words remembered by a Python worker before it starts afresh.
+CACHED_WORDS = 1_000_000
+#: Bytes of text whose words are looked up at once.
+PART_BYTES = 1 << 23
 
 
 class WordIds(dict):
@@ -37,28 +41,39 @@ class WordIds(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := PLAIN_WORD.fullmatch(text):
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
             if plain[2]:
-                ids = self[plain[1].encode()] + self[plain[2].encode()]
+                ids = self[plain[1]] + self[plain[2]]
             else:
-                text = text.lower()
+                text = word.lower()
                 text = text if text.isascii() else self.letters.pre_tokenize_str(text)[0][0]
                 ids = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
-    def of(self, text: str) -> bytes:
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text start and the last end.
+
+        Words are split and numbered for the whole column; each distinct one is looked up once.
+        """
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        known = list(map(self.__getitem__, words.dictionary.to_pylist()))
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        ids, word = np.frombuffer(b"".join(known), "<u4"), words.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        # Each word's ids are copied from where they stand among those of the distinct words.
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        ids = ids[np.repeat(shift, sizes[word]) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.append(0, ends)[split.offsets.to_numpy()]
 
 
 def piece_lengths(tokens: int, window: int) -> list[int]:
@@ -72,29 +87,33 @@ def pack_documents(documents: DataFrame, vocabulary_file: str, window: int = 204
 
     Returns one row per piece: doc_id, start (ids of the document before it), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset, which is always 0.
-    Rows of equal length stand together within each batch. A null or empty text gives the end
+    Each partition holds buckets of equal length, longest first; write them with
+    ``partitionBy("length")`` for a folder per length. Strings of the vocabulary's special tokens
+    become these tokens, as in a plain call of the tokenizer. A null or empty text gives the end
     id alone; repeated rows are packed each for itself; other columns are ignored. ``window``
     is a power of two. The vocabulary file is read on the driver and sent to the tasks.
     """
     if window & (window - 1) or window < 1:
         raise ValueError("window must be a power of two")
     with open(vocabulary_file, encoding="utf-8") as f:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
+        shared = documents.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary.value)
+        # A worker keeps its copy of the broadcast from task to task, and with it the words looked up.
+        if "words" not in shared.value:
+            shared.value["words"] = WordIds(shared.value["vocabulary"])
+        words = shared.value["words"]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
+            for part in parts_by_bytes(batch, "text", PART_BYTES):
                 rows = []
-                part = batch.slice(at, 1000)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
-                    ids = words.of(text.as_py() or "") + end
-                    start, total = 0, len(ids) // 4
+                ids, at = words.of(part["text"])
+                for doc_id, first, last in zip(part["doc_id"].to_pylist(), at, at[1:], strict=False):
+                    closed, start = ids[first:last].tobytes() + end, 0
+                    total = len(closed) // 4
                     for length in piece_lengths(total, window):
-                        rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], total))
+                        rows.append((doc_id, start, length, closed[4 * start : 4 * (start + length)], total))
                         start += length
-                rows.sort(key=lambda r: -r[2])
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), KINDS, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=NAMES)
 
@@ -103,6 +122,7 @@ def pack_documents(documents: DataFrame, vocabulary_file: str, window: int = 204
     return (
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(pieces, PIECES)
+        .sortWithinPartitions(F.desc("length"))
         .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     )
 
