@@ -96,10 +96,10 @@ def anchored_runs(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     return first, last, seeds[anchor], mix(range_hashes(sums, first, last + length) + shape)
 
 
-def _by_document(keys: np.ndarray, first: np.ndarray, last: np.ndarray, kind: int) -> pa.Table:
-    """Runs packed per document: key, runs (first and last start, unsigned 32-bit) and kind."""
+def _by_document(kind: int, keys: np.ndarray, first: np.ndarray, *others: np.ndarray) -> pa.Table:
+    """Runs packed per document: key, runs (first start and other columns, unsigned 32-bit) and kind."""
     order = np.lexsort((first, keys))
-    keys, runs = keys[order], np.stack([first[order], last[order]], 1).astype(np.uint32)
+    keys, runs = keys[order], np.stack([c[order] for c in (first, *others)], 1).astype(np.uint32)
     names, starts = np.unique(keys, return_index=True)
     packed = [runs[a:b].tobytes() for a, b in zip(starts, np.append(starts, len(keys))[1:], strict=True)]
     return pa.table({"key": names, "runs": pa.array(packed, pa.binary()), "kind": np.full(len(names), kind, np.int32)})
@@ -139,8 +139,8 @@ def _first_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         # One run speaks for all that equal it.
         asked = (same_seed > same_run) & new_run
         return pa.concat_tables([
-            _by_document(keys[sure], first[sure], last[sure], SURE),
-            _by_document(keys[asked], first[asked], last[asked], OPEN)])
+            _by_document(SURE, keys[sure], first[sure], last[sure]),
+            _by_document(OPEN, keys[asked], first[asked], last[asked], np.full(asked.sum(), table["bucket"][0].as_py()))])
 
     return (
         rows.mapInArrow(shed, "bucket long, seeds binary, runs binary, keys binary, firsts binary, more binary")
@@ -148,8 +148,11 @@ def _first_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def _second_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Repeated strings among those of the given runs; ``rows`` has key, text and runs."""
+def _second_round(rows: DataFrame, length: int) -> DataFrame:
+    """Repeated strings among those of the given runs; ``rows`` has key, text and runs.
+
+    Equal strings have equal anchors, so a run's strings stay together in the bucket of its anchor.
+    """
     half = length // 2
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +162,15 @@ def _second_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                 data, at = text_bytes(part["text"])
                 for row, (key, lists) in enumerate(zip(part["key"].to_pylist(), part["runs"].to_pylist(), strict=True)):
                     text = data[at[row] : at[row + 1]]
-                    for first, last in np.frombuffer(b"".join(lists), np.uint32).reshape(-1, 2).astype(np.int64):
+                    for first, last, home in np.frombuffer(b"".join(lists), np.uint32).reshape(-1, 3).astype(np.int64):
                         sums = prefix_hashes(BYTE_VALUE[text[first : last + length]])
                         here = np.arange(len(sums))
                         rank = range_hashes(sums, here[:-half], here[half:])
                         pair = mix(rank[:-half] * BYTE_VALUE[2] + rank[half:] * BYTE_VALUE[3])
-                        found.append((pair, np.full(len(pair), key), first + here[: len(pair)]))
+                        found.append((np.full(len(pair), home), pair, np.full(len(pair), key), first + here[: len(pair)]))
                 if found:
-                    pair, key, start = map(np.concatenate, zip(*found, strict=True))
-                    yield pack(bucket(pair, buckets), pairs=pair, keys=key, starts=start.astype(np.uint32))
+                    home, pair, key, start = map(np.concatenate, zip(*found, strict=True))
+                    yield pack(home, pairs=pair, keys=key, starts=start.astype(np.uint32))
 
     def meet(table: pa.Table) -> pa.Table:
         pairs, keys = unpack(table, "pairs", U), unpack(table, "keys", np.int64)
@@ -176,7 +179,10 @@ def _second_round(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         pairs = pairs[order]
         same = np.r_[False, pairs[1:] == pairs[:-1], False]
         again = order[same[1:] | same[:-1]]
-        return _by_document(keys[again], starts[again], starts[again], SURE)
+        again = again[np.lexsort((starts[again], keys[again]))]
+        keys, starts = keys[again], starts[again].astype(np.int64)
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)][: len(keys)]
+        return _by_document(SURE, keys[new], starts[new], starts[np.r_[new[1:], True][: len(keys)]])
 
     return (
         rows.mapInArrow(shed, "bucket long, pairs binary, keys binary, starts binary")
@@ -201,7 +207,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, whole_characters: bo
     first = _first_round(rows, length, buckets).checkpoint()
     asked = per_key(first.where(F.col("kind") == OPEN))
     asking = marked(rows, asked, "key").where("marked").drop("marked").dropDuplicates(["key"])
-    second = _second_round(asking.join(asked, "key").select("key", "text", "runs"), length, buckets)
+    second = _second_round(asking.join(asked, "key").select("key", "text", "runs"), length)
     repeats = per_key(first.where(F.col("kind") == SURE).union(second)).withColumnRenamed("key", "_key").checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
