@@ -97,10 +97,10 @@ def merge_frequent(summaries: DataFrame, counters: int) -> DataFrame:
 
 def heavy_words(summaries: DataFrame, size: str, share: float, slack: float) -> DataFrame:
     """Words of merged summaries whose estimate reaches ``share * (1 - slack/2)`` of the window's tokens."""
-    totals = summaries.where("word IS NULL").select("window_start", F.col("est").alias("tokens"))
+    tokens = F.max(F.when(F.col("word").isNull(), F.col("est"))).over(Window.partitionBy("window_start"))
     return (
-        summaries.where("word IS NOT NULL").join(totals, "window_start")
-        .where(F.col("est") >= F.col("tokens") * F.lit(share * (1 - slack / 2)))
+        summaries.withColumn("tokens", tokens)
+        .where(F.col("word").isNotNull() & (F.col("est") >= F.col("tokens") * F.lit(share * (1 - slack / 2))))
         .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size}")).alias("window_end"), "word")
     )
 
