@@ -9,11 +9,14 @@ than the entries of the lists. Pairs that met are then compared word by word.
 Only rare shingles have such lists, which are short. Two sets can also link without a common rare
 shingle, if frequent ones make up most of both. Those sets form classes with the same frequent
 shingles. Within a class, a set that links with any other links with the smallest, and sizes alone
-tell; between classes, the smallest of each speaks for the others. Equal sets count as one throughout.
+tell; between classes, the smallest of each speaks for the others. Frequent shingles are ordered by how
+frequent they are, so of two such sets only what follows their first common shingle can be common as
+well. That rules out most pairs in long lists. Equal sets count as one throughout.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +42,8 @@ PIVOTS = 4
 PAIR, LISTED, MEMBER = 0, 1, 2
 #: A member of a class: its set and its number of frequent shingles.
 MEMBERS = np.dtype([("set", U), ("often", U)])
+#: An entry of a frequent shingle's list: a class, and how many of its frequent shingles come before.
+ENTRIES = np.dtype([("class", U), ("place", np.uint32)])
 
 
 def _first(n: int, percent: int, common: int) -> int:
@@ -74,10 +79,10 @@ def slots_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_slots(documents: DataFrame, buckets: int) -> bytes:
-    """A bit for each slot of the shingle hashes, set where a frequent shingle falls.
+    """How frequent the shingles of each slot are, in powers of two; 0 for rare ones. Compressed bytes.
 
-    Counts cover all documents. Wrongly set bits change the order, not the result. The bound
-    doubles until the frequent shingles fill an eighth of the slots at most.
+    Counts cover all documents. Shingles that share slots change the order, not the result. The
+    bound doubles until the frequent shingles fill an eighth of the slots at most.
     """
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +110,11 @@ def frequent_slots(documents: DataFrame, buckets: int) -> bytes:
     level = 0
     while 2 * sum(n for k, n in sizes.items() if k >= level) > SLOTS // 8:
         level += 1
-    bits = np.zeros(SLOTS, bool)
-    for slots in slots_of(found.where(F.col("level") >= level).select("hash").toPandas()["hash"].to_numpy(np.int64)):
-        bits[slots] = True
-    return np.packbits(bits).tobytes()
+    often = found.where(F.col("level") >= level).toPandas()
+    levels = np.zeros(SLOTS, np.uint8)
+    for slots in slots_of(often["hash"].to_numpy(np.int64)):
+        np.maximum.at(levels, slots, (often["level"].to_numpy() - level + 1).astype(np.uint8))
+    return zlib.compress(levels.tobytes(), 1)
 
 
 def size_boundary(sets: DataFrame, percent: int) -> int:
@@ -127,12 +133,12 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
     """What sets have in common, as rows of three kinds.
 
     PAIR: sets a and b share ``number`` single rare shingles, or a pair of them where that is null.
-    LISTED: class a is in list b. MEMBER: set a is in class b and has ``number`` frequent shingles.
+    LISTED: class a is in list b, after ``number`` of its frequent shingles. MEMBER: set a is in class b and has ``number`` frequent shingles.
     """
     table = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(table.value, np.uint8)).view(bool)
+        levels = np.frombuffer(zlib.decompress(table.value), np.uint8)
 
         def packed(kind: int, buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
             found = pack(buckets, keys=keys, owners=owners)
@@ -144,8 +150,9 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
                 for owner, found in {_set_id(s): s for s in shingle_sets(part["text"]) if len(s) > 2}.items():
                     n, one, two = len(found), _first(len(found), percent, 1), _first(len(found), percent, 2)
                     x, y = slots_of(found)
-                    often = bits[x] & bits[y]
-                    rare, often = found[~often], found[often]
+                    level = np.minimum(levels[x], levels[y])
+                    order = np.argsort(level, kind="stable")
+                    rare, often = np.split(found[order], [np.count_nonzero(level == 0)])
                     few = len(rare) < two
                     if n < boundary:
                         head = rare[:two]
@@ -163,22 +170,25 @@ def _meetings(documents: DataFrame, frequent: bytes, boundary: int, percent: int
                     keys = np.concatenate(keys)
                     yield packed(PAIR, bucket(keys, buckets), keys.astype(np.uint32), np.concatenate(owners))
                 if listed:
-                    classes, lengths, listed = np.array(classes, U), list(map(len, listed)), np.concatenate(listed)
-                    yield packed(LISTED, bucket(listed, buckets), listed.astype(np.uint32), np.repeat(classes, lengths))
+                    classes, lengths = np.array(classes, U), list(map(len, listed))
+                    entries = np.zeros(sum(lengths), ENTRIES)
+                    entries["class"] = np.repeat(classes, lengths)
+                    entries["place"] = np.concatenate(list(map(np.arange, lengths)))
+                    listed = np.concatenate(listed)
+                    yield packed(LISTED, bucket(listed, buckets), listed.astype(np.uint32), entries)
                     yield packed(MEMBER, bucket(classes, buckets), classes, np.array(members, MEMBERS))
 
     def meet(table: pa.Table) -> pa.Table:
         of = lambda kind: table.filter(pa.array(table["kind"].to_numpy() == kind))
         found, alone = _pairs(*_grouped(of(PAIR)))
         members = unpack(of(MEMBER), "owners", MEMBERS)
-        groups, lists = _lists(*_grouped(of(LISTED)))
+        groups, lists, places = _lists(unpack(of(LISTED), "keys", np.uint32), unpack(of(LISTED), "owners", ENTRIES))
         join = lambda *columns: np.concatenate(columns).astype(U).view(np.int64)
-        none = np.zeros(len(groups), U)
         return pa.table({
             "kind": np.repeat(np.array([PAIR, LISTED, MEMBER], np.int32), [len(found), len(groups), len(members)]),
             "a": join(found[:, 0], groups, members["set"]),
             "b": join(found[:, 1], lists, unpack(of(MEMBER), "keys", U)),
-            "number": pa.array(join(found[:, 2], none, members["often"]), mask=np.r_[~alone, none == 0, members["set"] != members["set"]]),
+            "number": pa.array(join(found[:, 2], places, members["often"]), mask=np.r_[~alone, np.zeros(len(groups) + len(members), bool)]),
         })
 
     return (
@@ -217,17 +227,24 @@ def _pairs(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> tuple[np
     return found, alone
 
 
-def _lists(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Members and names of the lists with two members or more; equal lists come once."""
-    if not len(keys):
-        return owners, owners
+def _lists(keys: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes, names and places of the lists with two classes or more; equal lists come once, with the first places."""
+
+    def firsts(names: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((entries["place"], entries["class"], names))
+        names, entries = names[order], entries[order]
+        new = np.ones(len(names), bool)
+        new[1:] = (names[1:] != names[:-1]) | (entries["class"][1:] != entries["class"][:-1])
+        return names[new], entries[new]
+
+    keys, entries = firsts(keys, entries)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
     lengths = np.diff(np.r_[starts, len(keys)])
-    names = mix(np.add.reduceat(mix(owners ^ PLACES[0]), starts) + lengths.astype(U))
-    names, first = np.unique(np.where(lengths > 1, names, U(0)), return_index=True)
-    first = first[names != 0]
-    names, starts, lengths = names[names != 0], starts[first], lengths[first]
-    places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    return owners[places], np.repeat(names, lengths)
+    if len(keys):
+        names = mix(np.add.reduceat(mix(entries["class"] ^ PLACES[0]), starts) + lengths.astype(U))
+        several = np.repeat(lengths > 1, lengths)
+        keys, entries = firsts(np.repeat(names, lengths)[several], entries[several])
+    return entries["class"], keys, entries["place"]
 
 
 def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -298,13 +315,15 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
         "class", F.col("m.a").alias("b"), F.col("m.n").alias("n_b"), F.col("m.often").alias("often_b"))
     placed = members.join(smallest, "class").withColumn("same", suffice & (F.col("a") != F.col("b"))).checkpoint()
     same = placed.where("same").select("a", "b")
-    lists = met.where(F.col("kind") == LISTED).select(F.col("a").alias("class"), F.col("b").alias("list")).distinct()
+    lists = met.where(F.col("kind") == LISTED).groupBy(F.col("a").alias("class"), F.col("b").alias("list")).agg(
+        F.min("number").alias("place"))
     speakers = lists.join(placed.where("not same").select("class", "a", "n", "often", (F.col("a") == F.col("b")).alias("first")), "class")
     speakers = speakers.checkpoint()
 
-    # Every class is first compared with one other class of a few of its lists.
+    # Every class is first compared with one other class of a few of its lists: the one with the fewest
+    # rare shingles, which is most likely the text that the others were made from.
     first = speakers.where("first")
-    pivots = first.groupBy("list").agg(F.min_by(F.struct("a", "n", "often"), F.xxhash64("a", "list")).alias("p")).select(
+    pivots = first.groupBy("list").agg(F.min_by(F.struct("a", "n", "often"), F.struct(F.col("n") - F.col("often"), F.xxhash64("a", "list"))).alias("p")).select(
         "list", F.col("p.a").alias("b"), F.col("p.n").alias("n_b"), F.col("p.often").alias("often_b"))
     few = speakers.withColumn("nth", F.row_number().over(W.partitionBy("a").orderBy(F.xxhash64("list")))).where(F.col("nth") <= PIVOTS)
     tried = few.join(pivots, "list").where((F.col("a") != F.col("b")) & suffice).select("a", "b")
@@ -315,6 +334,8 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     # Then those that ended up in different components are compared with each other.
     root = groups.select(F.col("node").alias("a"), "root")
     speakers = speakers.join(root, "a", "left").withColumn("root", F.coalesce("root", "a")).checkpoint()
+    # In the list of their first common shingle, all that they share comes from there on.
+    speakers = speakers.withColumn("often", F.col("often") - F.col("place"))
     split = speakers.groupBy("list").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("list")
     apart = speakers.join(split, "list")
     other = apart.where("first").select(
