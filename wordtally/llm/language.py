@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +21,11 @@ from wordtally.llm.hashing import parts_by_bytes, text_bytes
 from wordtally.sources.tables import read_table
 
 WINDOW = 64
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numerals such as ½ that only str.isalpha tells from letters.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
-#: Of a document to learn from, this much is read; predictions read whole texts.
-SAMPLE_CHARACTERS = 20_000
+#: A longer text is learned from in this many excerpts, spread evenly from its start to its end.
+EXCERPTS, EXCERPT_CHARACTERS = 40, 500
 PREDICTED = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
 
@@ -142,20 +143,35 @@ def document_probabilities(model: ByteTagger, texts: pa.Array) -> np.ndarray:
     return total / np.maximum(np.diff(at), 1)[:, None]
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; numerals such as ½ or ② are none."""
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text or ""))
+
+
+def excerpts(text: Column) -> Column:
+    """The text, or evenly spread excerpts of one that is longer than all of them together."""
+    step = (F.length(text) - EXCERPT_CHARACTERS) / (EXCERPTS - 1)
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.lit(EXCERPTS - 1)),
+        lambda k: F.substring(text, F.floor(k * step).cast("int") + 1, F.lit(EXCERPT_CHARACTERS)))
+    return F.when(F.length(text) > EXCERPTS * EXCERPT_CHARACTERS, F.array_join(pieces, " ")).otherwise(text)
+
+
 def identify_languages(
     documents: DataFrame, training: DataFrame, per_language: int = 400, hidden: int = 8, rounds: int = 400
 ) -> DataFrame:
     """Add the most likely language of every whole text, and its probability.
 
     The network learns from the text and non-null lang of ``training``: of each language the
-    ``per_language`` documents that come first by a hash of their text. ``documents`` gets the
+    ``per_language`` documents that come first by a hash of their text; of those over 20,000
+    characters it reads evenly spread excerpts. Predictions read whole texts. ``documents`` gets the
     columns lang_pred and score, which replace columns of those names. A null text or one without a
     letter gives ``und`` with score 0, as does everything if there is nothing to learn from.
     """
     order = W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     known = training.where("lang is not null and length(text) > 0").select("lang", "text")
     picked = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
-    sample = picked.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).toPandas()
+    sample = picked.select("lang", excerpts(F.col("text")).alias("text")).toPandas()
     languages = sorted(set(sample["lang"]))
     model = train(list(sample["text"]), np.searchsorted(languages, list(sample["lang"])), len(languages), hidden, rounds)
 
@@ -163,7 +179,7 @@ def identify_languages(
         for batch in batches:
             for part in parts_by_bytes(batch, "text", 1 << 20):
                 found = document_probabilities(model, part["text"]) if languages else np.zeros((part.num_rows, 1))
-                known = np.array([bool(languages and t and LETTER.search(t)) for t in part["text"].to_pylist()], bool)
+                known = np.array([bool(languages) and has_letter(t) for t in part["text"].to_pylist()], bool)
                 names = np.array([*languages, UNKNOWN], object)[np.where(known, found.argmax(1), -1)]
                 yield (part.append_column("lang_pred", pa.array(names, pa.string()))
                        .append_column("score", pa.array(np.where(known, found.max(1), 0.0))))
