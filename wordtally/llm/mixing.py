@@ -148,15 +148,15 @@ def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     same = W.partitionBy("doc_id")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     plan = mix.where("taken > 0").select(
-        F.col("doc_id").alias("_id"), "copies", "cut", F.row_number().over(same.orderBy("size", "copies", "cut")).alias("_n"))
+        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"), F.col("cut").alias("_cut"), F.row_number().over(same.orderBy("size", "copies", "cut")).alias("_n"))
     words = F.split(F.ltrim("text"), WORD_START)
     return (
         documents.where(size > 0)
         .withColumn("_nth", F.row_number().over(same.orderBy(size)))
         .join(plan, (F.col("doc_id") == F.col("_id")) & (F.col("_nth") == F.col("_n")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies") + (F.col("cut") > 0).cast("int"))))
-        .withColumn("text", F.when(F.col("_copy") <= F.col("copies"), F.col("text")).otherwise(
-            F.array_join(F.slice(words, F.lit(1), F.col("cut").cast("int")), "")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_cut") > 0).cast("int"))))
+        .withColumn("text", F.when(F.col("_copy") <= F.col("_copies"), F.col("text")).otherwise(
+            F.array_join(F.slice(words, F.lit(1), F.col("_cut").cast("int")), "")))
         .select(documents.columns)
     )
 

@@ -201,7 +201,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, whole_characters: bo
     ``whole_characters`` a character that loses a byte goes as a whole.
     """
     buckets = buckets_of(documents)
-    keyed = documents.drop("kept", "spans").withColumn("_key", F.xxhash64("doc_id", "text"))
+    # Other columns travel in a struct, so their names can't clash with those used here.
+    others = F.struct(*(c for c in documents.columns if c not in ("text", "kept", "spans"))).alias("others")
+    keyed = documents.select("text", others, F.xxhash64("doc_id", "text").alias("_key"))
     rows = keyed.select(F.col("_key").alias("key"), "text")
     per_key = lambda runs: runs.groupBy("key").agg(F.collect_list("runs").alias("runs"))
     first = _first_round(rows, length, buckets).checkpoint()
@@ -237,8 +239,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, whole_characters: bo
         "spans": F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)")})
     with_runs = whole.where("marked").join(repeats, "_key", "left")
     clean = whole.where("not marked").drop("_key", "marked")
-    found = with_runs.select(*documents.drop("kept", "spans").columns, "kept", "spans", "runs")
-    return found.mapInArrow(cut, clean.schema).union(clean)
+    found = with_runs.select("text", "others", "kept", "spans", "runs").mapInArrow(cut, clean.schema).union(clean)
+    columns = (F.col(c) if c == "text" else F.col("others")[c].alias(c) for c in documents.drop("kept", "spans").columns)
+    return found.select(*columns, "kept", "spans")
 
 
 def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
