@@ -1,9 +1,12 @@
 """Hard negatives against a plain version, and Strassen's products against direct ones."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.llm.negatives import hard_negatives, strassen
+from wordtally.llm.search import beside, meetings
 
 SCHEMA = "vec_id long, embedding array<double>, label string, rank int, score double"
 
@@ -63,3 +66,18 @@ def test_products_are_exact(shape, most):
     a, b = rng.integers(-most, most, shape[:2]), rng.integers(-most, most, shape[1:])
     assert (strassen(a, b) == a @ b).all()
     assert (strassen(a.astype(object), b.astype(object)) == a @ b).all()
+
+
+def test_blocks_are_copied_per_group_or_set_and_never_paired(spark):
+    asked = spark.range(6).selectExpr("8 AS size", "id AS block", "id AS question")
+    offered = spark.range(100, 140).selectExpr("8 AS size", "id AS block", "id AS answer")
+    dealt = beside(asked, offered, ["size"], F.lit(1), groups=4).collect()
+    assert len(dealt) == 6 * 4 + 40
+    met = []
+
+    def note(batches):
+        for held, row in meetings(batches, ["size"]):
+            met.append((len(held), row["answer"].as_py()))
+
+    note(pa.RecordBatch.from_pylist([row.asDict()]) for row in sorted(dealt, key=lambda r: (r["group"], r["offered"])))
+    assert sorted(met) == [(6, answer) for answer in range(100, 140)]

@@ -6,15 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from wordtally.llm.blobs import buckets_of
 from wordtally.sources.tables import read_table
 
 #: Rows of a tile on each side.
 TILE = 2048
+#: Queries scored at once; their scores for a tile fit into a processor's cache.
+STRIP = 128
+#: Rows of queries that a task keeps at once.
+HELD = 16384
+#: Stands for no score; real scores are greater.
+NONE = np.iinfo(np.int64).min
 
 
 def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
@@ -29,8 +34,101 @@ def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def groups_of(vectors: DataFrame) -> int:
+    """Groups to deal vectors into: a few for each core, so that tasks are even and short lists stay few."""
+    return 4 * max(2, vectors.sparkSession.sparkContext.defaultParallelism)
+
+
+def beside(asked: DataFrame, offered: DataFrame, keys: list[str], rows: Column, groups: int) -> DataFrame:
+    """Deal blocks so that every task reads a set of ``asked`` blocks and then a group of ``offered`` ones.
+
+    Blocks with equal ``keys`` meet. ``rows`` is the number of rows in an asked block; a set holds about
+    HELD rows, which a task keeps while the offered blocks pass by one at a time. No pair of blocks is ever
+    stored, so each block is copied only once per group or set on the other side. Both inputs have a column
+    ``block`` that tells their own blocks apart.
+    """
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("block"), n).cast("long")
+    sets = asked.groupBy(keys).agg(F.ceil(F.sum(rows) / HELD).alias("sets"))
+    left = asked.join(sets, keys).withColumns({"set": dealt(F.col("sets")), "group": every(F.lit(groups))})
+    right = offered.join(sets, keys).withColumns({"group": dealt(F.lit(groups)), "set": every(F.col("sets"))})
+    both = left.withColumn("offered", F.lit(False)).unionByName(right.withColumn("offered", F.lit(True)), allowMissingColumns=True)
+    cell = [*keys, "set", "group"]
+    return both.drop("sets", "block").repartition(*cell).sortWithinPartitions(*cell, "offered")
+
+
+def meetings(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list[dict], dict]]:
+    """Every offered block of :func:`beside` with the list of asked blocks it meets.
+
+    The list is the same object until the next set or group begins. Blocks are dicts of Arrow scalars.
+    """
+    cell, held = None, []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch[name][i] for name in batch.schema.names}
+            at = tuple(row[k].as_py() for k in (*keys, "set", "group"))
+            if at != cell:
+                cell, held = at, []
+            if not row["offered"].as_py():
+                held.append(row)
+            elif held:
+                yield held, row
+
+
+class Best:
+    """The ``k`` best scores of each of ``n`` searches so far, with their ids; ties go to the smaller id."""
+
+    def __init__(self, n: int, k: int):
+        self.scores, self.ids = np.full((n, k), NONE), np.zeros((n, k), np.int64)
+
+    def offer(self, searches: np.ndarray, scores: np.ndarray, ids: np.ndarray, low: np.ndarray | None = None, high: np.ndarray | None = None) -> None:
+        """Take in scores of ``ids`` (columns) for the given searches (rows); NONE stands for no score.
+
+        Only scores from ``low`` to ``high`` count, where given per search.
+        """
+        k = self.scores.shape[1]
+        least = np.maximum(self.scores[searches, -1], NONE + 1)
+        if low is not None:
+            least = np.maximum(least, low)
+        fit = scores >= least[:, None]
+        if high is not None:
+            fit &= scores <= high[:, None]
+        # Searches that many scores fit, as at the start, take only the block's own best.
+        many = np.flatnonzero(np.count_nonzero(fit, axis=1) > 8 * k)
+        if len(many):
+            part = np.where(fit[many], scores[many], NONE)
+            fit[many] &= part >= np.partition(part, -k, axis=1)[:, -k, None]
+        row, column = np.nonzero(fit)
+        changed = np.unique(row)
+        old, place = np.nonzero(self.scores[searches[changed]] != NONE)
+        old = changed[old]
+        values = np.concatenate([self.scores[searches[old], place], scores[row, column]])
+        names = np.concatenate([self.ids[searches[old], place], ids[column]])
+        row = np.concatenate([old, row])
+        order = np.lexsort((names, -values, row))
+        row, values, names = row[order], values[order], names[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        first = rank < k
+        self.scores[searches[row[first]], rank[first]] = values[first]
+        self.ids[searches[row[first]], rank[first]] = names[first]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Search, id and score of everything kept."""
+        search, place = np.nonzero(self.scores != NONE)
+        return search, self.ids[search, place], self.scores[search, place]
+
+
+def merge(found: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` best rows of every key, with their rank, from the short lists of all tasks."""
+    best = W.partitionBy(keys).orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def _blocks(vectors: DataFrame) -> DataFrame:
-    """Vectors of equal length packed into blocks of up to TILE rows, as scaled whole numbers."""
+    """Vectors of equal length packed into blocks of up to TILE rows, as scaled whole numbers.
+
+    ``kind`` names the smallest number type that holds the block's values exactly.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,12 +137,14 @@ def _blocks(vectors: DataFrame) -> DataFrame:
                 part = batch.filter(pa.array(sizes == size))
                 matrix = np.floor(256 * part["embedding"].flatten().to_numpy(zero_copy_only=False).astype(float))
                 ids, matrix = part["vec_id"].to_numpy(), matrix.reshape(-1, size)
+                kind = "<i2" if np.abs(matrix).max() < 2**15 else "<f8"
                 for at in range(0, len(ids), TILE):
-                    order = at + np.argsort(ids[at : at + TILE])
-                    yield pa.RecordBatch.from_pydict(
-                        {"size": [int(size)], "ids": [ids[order].tobytes()], "matrix": [matrix[order].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({
+                        "size": [int(size)], "ids": [ids[at : at + TILE].tobytes()], "kind": [kind],
+                        "matrix": [matrix[at : at + TILE].astype(kind).tobytes()]})
 
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(pack, "size long, ids binary, matrix binary")
+    packed = vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(pack, "size long, ids binary, kind string, matrix binary")
+    return packed.withColumn("block", F.xxhash64("ids"))
 
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,7 +153,7 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     if most < 2**53:
         return (left @ right.T).astype(np.int64)
     whole = lambda m: np.array([[int(x) for x in row] for row in m], object)
-    return np.clip(whole(left) @ whole(right).T, -(2**63), 2**63 - 1).astype(np.int64)
+    return np.clip(whole(left) @ whole(right).T, NONE + 1, -(NONE + 1)).astype(np.int64)
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -64,40 +164,38 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     if there are fewer vectors. Vectors that are null, empty or hold a null or non-finite component
     take no part, and only vectors of equal length are compared. Other columns are ignored.
 
-    Every tile multiplies one block of queries with one of vectors and keeps the best k per query;
-    these short lists are merged first within groups of tiles, then overall.
+    Every task keeps a set of queries and multiplies it with one block of vectors after the other,
+    keeping the best k per query; these short lists are merged at the end.
     """
-    groups = buckets_of(vectors)
-    group = F.pmod(F.xxhash64("ids"), F.lit(groups))
-    shards = _blocks(usable_vectors(vectors)).withColumn("group", group)
-    asked = _blocks(usable_vectors(queries)).select(
-        "size", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                matrix = lambda c: np.frombuffer(row[c]).reshape(-1, row["size"])
-                scores = products(matrix("queries"), matrix("matrix"))
-                # The query's own column, where it is in this tile, sinks below all others.
-                own = query_ids[:, None] == ids[None, :]
-                scores[own] = -(2**63)
-                bound = -np.partition(-np.maximum(scores, 1 - 2**63), min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-                found = []
-                for q, least in enumerate(bound):
-                    able = np.flatnonzero((scores[q] >= least) & ~own[q])
-                    best = able[np.argsort(-scores[q, able], kind="stable")[:k]]  # ids ascend within a tile
-                    found += [(query_ids[q], row["group"], ids[i], scores[q, i]) for i in best]
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(c, np.int64)) for c in zip(*found, strict=True)], names=["query_id", "group", "vec_id", "score"])
-
-    tops = shards.join(asked, ["size", "group"]).mapInArrow(select, "query_id long, group long, vec_id long, score long")
-    for keys in (["query_id", "group"], ["query_id"]):
-        best = W.partitionBy(keys).orderBy(F.desc("score"), "vec_id")
-        tops = tops.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return tops.select("query_id", "rank", "vec_id", "score")
+        numbers = lambda row: np.frombuffer(row["matrix"].as_py(), row["kind"].as_py()).reshape(-1, row["size"].as_py()).astype(float)
+        names = lambda row: np.frombuffer(row["ids"].as_py(), np.int64)
+        held = None
+
+        def found() -> Iterator[pa.RecordBatch]:
+            if held is not None:
+                query, ids, score = best.found()
+                yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": ids, "score": score})
+
+        for asked, row in meetings(batches, ["size"]):
+            if asked is not held:
+                yield from found()
+                held, query_ids = asked, np.concatenate([names(r) for r in asked])
+                queries, best = np.concatenate([numbers(r) for r in asked]), Best(len(query_ids), k)
+            ids, matrix = names(row), numbers(row)
+            own = np.flatnonzero(np.isin(ids, query_ids))
+            for at in range(0, len(queries), STRIP):
+                scores = products(queries[at : at + STRIP], matrix)
+                query, column = np.nonzero(query_ids[at : at + STRIP, None] == ids[None, own])
+                scores[query, own[column]] = NONE
+                best.offer(np.arange(at, at + len(scores)), scores, ids)
+        yield from found()
+
+    asked, offered = _blocks(usable_vectors(queries)), _blocks(usable_vectors(vectors))
+    dealt = beside(asked, offered, ["size"], F.length("ids") / 8, groups_of(vectors))
+    tops = dealt.mapInArrow(select, "query_id long, vec_id long, score long")
+    return merge(tops, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
