@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordtally.llm.negatives import hard_negatives, strassen
-from wordtally.llm.search import beside, meetings
+from wordtally.llm.search import Best, beside, meetings
 
 SCHEMA = "vec_id long, embedding array<double>, label string, rank int, score double"
 
@@ -81,3 +81,14 @@ def test_blocks_are_copied_per_group_or_set_and_never_paired(spark):
 
     note(pa.RecordBatch.from_pylist([row.asDict()]) for row in sorted(dealt, key=lambda r: (r["group"], r["offered"])))
     assert sorted(met) == [(6, answer) for answer in range(100, 140)]
+
+
+def test_best_keeps_exact_leaders_over_many_blocks():
+    rng = np.random.default_rng(3)
+    scores, ids = rng.integers(-9, 9, (5, 400)), rng.permutation(400)
+    best = Best(5, 3)
+    for at in range(0, 400, 50):
+        best.offer(np.arange(5), scores[:, at : at + 50], ids[at : at + 50], np.full(5, -8), np.full(5, 4))
+    for search in range(5):
+        right = sorted((-s, i) for s, i in zip(scores[search].tolist(), ids.tolist(), strict=True) if -8 <= s <= 4)[:3]
+        assert list(zip((-best.scores[search]).tolist(), best.ids[search].tolist(), strict=True)) == right

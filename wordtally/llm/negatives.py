@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from wordtally.llm.blobs import buckets_of
-from wordtally.llm.search import usable_vectors
+from wordtally.llm.search import NONE, Best, beside, groups_of, meetings, merge, usable_vectors
 
 #: Rows of a tile of anchors or of candidates.
 TILE = 1024
 #: Matrices with a side of up to this length are multiplied directly.
 LEAF = 32
-NONE = np.iinfo(np.int64).min
 
 
 def strassen(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,19 +60,8 @@ def scores(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return np.clip(strassen(whole(anchors), whole(candidates).T), NONE + 1, -(NONE + 1)).astype(np.int64)
 
 
-def leading(values: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the ``k`` greatest allowed values of every row; ties go to the left."""
-    values = np.where(allowed, values, NONE)
-    at = max(values.shape[1] - k, 0)
-    row, column = np.nonzero(allowed & (values >= np.partition(values, at, axis=1)[:, at, None]))
-    order = np.lexsort((column, -values[row, column], row))
-    row, column = row[order], column[order]
-    first = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[first], column[first]
-
-
 def _tiles(rows: DataFrame, families: int, name: str) -> DataFrame:
-    """Rows gathered into arrays of about TILE, each from one family of labels; (size, family, part, ``name``).
+    """Rows gathered into arrays of about TILE, each from one family of labels; (size, family, ``name``, block).
 
     All rows of a label have the same family. A family is cut into as many parts as its size needs.
     """
@@ -84,44 +70,81 @@ def _tiles(rows: DataFrame, families: int, name: str) -> DataFrame:
     return (
         rows.join(parts, ["size", "family"])
         .groupBy("size", "family", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*[c for c in rows.columns if c not in ("size", "family")]))).alias(name))
+        .agg(F.collect_list(F.struct(*[c for c in rows.columns if c not in ("size", "family")])).alias(name))
+        .withColumn("block", F.xxhash64("size", "family", "part")).drop("part")
     )
 
 
-def _meet(anchors: DataFrame, tiles: DataFrame, keys: list[str], groups: int) -> DataFrame:
-    """Every tile of anchors beside every tile of candidates with equal ``keys``.
-
-    The candidates' tiles are dealt into groups, and each group gets a copy of the anchors.
-    """
-    group = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
-    dealt = tiles.withColumn("group", F.pmod(F.xxhash64("family", "part"), F.lit(groups))).select(*keys, "group", "candidates")
-    return anchors.select(*keys, "anchors", group.alias("group")).join(dealt, [*keys, "group"])
-
-
 def _matrix(rows: pa.StructArray) -> np.ndarray:
     values = rows.field("embedding").flatten().to_numpy(zero_copy_only=False)
     return np.floor(256 * values.astype(float)).reshape(len(rows), -1)
 
 
-def _compare(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per pair of tiles: group, anchors, ids of candidates, scores, and where the labels are equal."""
-    for i in range(batch.num_rows):
-        anchors, candidates = batch["anchors"][i].values, batch["candidates"][i].values
-        labels = pa.concat_arrays([anchors.field("label"), candidates.field("label")]).dictionary_encode().indices.to_numpy()
-        same = labels[: len(anchors), None] == labels[None, len(anchors) :]
-        yield batch["group"][i].as_py(), anchors, candidates.field("vec_id").to_numpy(), scores(_matrix(anchors), _matrix(candidates)), same
+def _compare(batches: Iterator[pa.RecordBatch], keys: list[str], searches: Callable[[pa.StructArray], Searches]) -> Iterator[pa.RecordBatch]:
+    """Score every tile of candidates with the anchors it meets; the rows found for each set of anchors."""
+    held, states = None, []
+    for asked, row in meetings(batches, keys):
+        if asked is not held:
+            yield from (state.rows() for state in states)
+            held, states = asked, [searches(r["anchors"].values) for r in asked]
+        candidates = row["candidates"].values
+        matrix, ids = _matrix(candidates), candidates.field("vec_id").to_numpy()
+        for state in states:
+            labels = pa.concat_arrays([state.labels, candidates.field("label")]).dictionary_encode().indices.to_numpy()
+            anchors = len(state.labels)
+            state.offer(scores(state.matrix, matrix), ids, labels[:anchors, None] == labels[None, anchors:])
+    yield from (state.rows() for state in states)
+
+
+class Searches:
+    """What is looked for with one tile of anchors, and the best found so far."""
+
+    def __init__(self, anchors: pa.StructArray):
+        self.ids, self.labels, self.matrix = anchors.field("vec_id").to_numpy(), anchors.field("label"), _matrix(anchors)
 
 
-def _rows(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+class Positives(Searches):
+    """The ``k`` best other rows of each anchor's label."""
 
+    def __init__(self, anchors: pa.StructArray, k: int):
+        super().__init__(anchors)
+        self.best = Best(len(anchors), k)
 
-def _merge(found: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The ``k`` best rows of every key from the short lists of all tiles, merged by group first."""
-    for by in ([*keys, "group"], keys):
-        best = W.partitionBy(by).orderBy(F.desc("score"), "vec_id")
-        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return found.drop("group")
+    def offer(self, score: np.ndarray, ids: np.ndarray, same: np.ndarray) -> None:
+        able = same & (self.ids[:, None] != ids[None, :])
+        self.best.offer(np.arange(len(score)), np.where(able, score, NONE), ids)
+
+    def rows(self) -> pa.RecordBatch:
+        anchor, ids, score = self.best.found()
+        return pa.RecordBatch.from_pydict({"anchor_id": self.ids[anchor], "vec_id": ids, "score": score})
+
+
+class Negatives(Searches):
+    """For each anchor and positive, the ``k`` best rows of other labels within ``least`` to ``most`` percent of the positive's score."""
+
+    def __init__(self, anchors: pa.StructArray, k: int, least: int, most: int):
+        super().__init__(anchors)
+        goals, self.counts = anchors.field("goals").flatten(), anchors.field("goals").value_lengths().to_numpy()
+        self.first = np.cumsum(self.counts) - self.counts
+        self.goal_ids, self.goal_scores = goals.field("id").to_numpy(), goals.field("score").to_numpy()
+        self.low = np.array([-(-least * int(g) // 100) for g in self.goal_scores])
+        self.high = np.array([most * int(g) // 100 for g in self.goal_scores])
+        self.best = Best(len(goals), k)
+
+    def offer(self, score: np.ndarray, ids: np.ndarray, same: np.ndarray) -> None:
+        score = np.where(same, NONE, score)
+        for n in range(self.counts.max()):
+            anchors = np.flatnonzero(self.counts > n)
+            goals = self.first[anchors] + n
+            part = score if len(anchors) == len(score) else score[anchors]
+            self.best.offer(goals, part, ids, self.low[goals], self.high[goals])
+
+    def rows(self) -> pa.RecordBatch:
+        goal, ids, score = self.best.found()
+        anchor = np.repeat(self.ids, self.counts)
+        return pa.RecordBatch.from_pydict({
+            "anchor_id": anchor[goal], "positive_id": self.goal_ids[goal], "positive_score": self.goal_scores[goal],
+            "vec_id": ids, "score": score})
 
 
 def hard_negatives(
@@ -142,41 +165,22 @@ def hard_negatives(
     """
     usable = usable_vectors(vectors.where("label is not null"), "label")
     asking = usable_vectors(anchors.where("label is not null"), "label")
-    groups, families = buckets_of(vectors), max(1, usable.count() // TILE)
+    groups, families = groups_of(vectors), max(1, usable.count() // TILE)
     tiles = _tiles(usable, families, "candidates").checkpoint()
 
     def find_positives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, asked, ids, score, same in _compare(batch):
-                asked = asked.field("vec_id").to_numpy()
-                row, column = leading(score, same & (asked[:, None] != ids[None, :]), positives)
-                yield _rows(anchor_id=asked[row], group=np.full(len(row), group), vec_id=ids[column], score=score[row, column])
-
-    by_label = _meet(_tiles(asking, families, "anchors"), tiles, ["size", "family"], groups)
-    found = by_label.mapInArrow(find_positives, "anchor_id long, group long, vec_id long, score long")
-    goals = _merge(found, ["anchor_id"], positives).groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", F.col("vec_id").alias("id"), "score"))).alias("goals"))
+        return _compare(batches, ["size", "family"], lambda tile: Positives(tile, positives))
 
     def find_negatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, asked, ids, score, same in _compare(batch):
-                goals, counts = asked.field("goals").flatten(), asked.field("goals").value_lengths().to_numpy()
-                goal_ids, goal_scores = goals.field("id").to_numpy(), goals.field("score").to_numpy()
-                first = np.cumsum(counts) - counts
-                for n in range(counts.max()):
-                    rows = np.flatnonzero(counts > n)
-                    goal = goal_scores[first[rows] + n]
-                    low = np.array([-(-least * int(g) // 100) for g in goal])[:, None]
-                    high = np.array([most * int(g) // 100 for g in goal])[:, None]
-                    part = score[rows]
-                    row, column = leading(part, ~same[rows] & (part >= low) & (part <= high), negatives)
-                    yield _rows(
-                        anchor_id=asked.field("vec_id").to_numpy()[rows[row]], positive_id=goal_ids[first[rows] + n][row],
-                        positive_score=goal[row], group=np.full(len(row), group), vec_id=ids[column], score=part[row, column])
-
-    everywhere = _meet(_tiles(asking.join(goals, "vec_id"), 1, "anchors"), tiles, ["size"], groups)
-    found = everywhere.mapInArrow(
-        find_negatives, "anchor_id long, positive_id long, positive_score long, group long, vec_id long, score long")
-    return _merge(found, ["anchor_id", "positive_id"], negatives).select(
+        return _compare(batches, ["size"], lambda tile: Negatives(tile, negatives, least, most))
+
+    by_label = beside(_tiles(asking, families, "anchors"), tiles, ["size", "family"], F.size("anchors"), groups)
+    found = by_label.mapInArrow(find_positives, "anchor_id long, vec_id long, score long")
+    goals = merge(found, ["anchor_id"], positives).groupBy(F.col("anchor_id").alias("vec_id")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", F.col("vec_id").alias("id"), "score"))).alias("goals"))
+    aims = _tiles(asking.join(goals, "vec_id"), 1, "anchors").drop("family").checkpoint()
+    found = beside(aims, tiles.drop("family"), ["size"], F.size("anchors"), groups).mapInArrow(
+        find_negatives, "anchor_id long, positive_id long, positive_score long, vec_id long, score long")
+    return merge(found, ["anchor_id", "positive_id"], negatives).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))
