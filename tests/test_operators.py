@@ -203,6 +203,16 @@ def test_kv_apply_requests_in_order(spark):
     assert [(r["key"], r["expires_at"]) for r in store.collect()] == [("cnt:a", at(40))]
 
 
+def test_kv_search_and_batch_broadcast_no_entries(spark, scratch):
+    spark.createDataFrame(ENTRIES, SCHEMA).write.parquet(f"{scratch}/entries")
+    spark.createDataFrame([(1, "keys", "cnt", None, None), (2, "get", "msg", None, None)], REQ_SCHEMA).write.parquet(f"{scratch}/requests")
+    entries, requests = spark.read.parquet(f"{scratch}/entries"), spark.read.parquet(f"{scratch}/requests")
+    for result in (kv.search_keys(requests, entries, at(10)), *kv.apply_requests(requests, entries, at(10))):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # Only the patterns' side of a search, on the left, may be sent to every task.
+        assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "BuildLeft" not in line] == []
+
+
 def test_store_upsert_replay_and_order(spark):
     store = spark.createDataFrame(
         [(1, "a", 9, at(0)), (2, "a", 9, at(0)), (3, "A ", 1, at(0))], "id long, name string, cnt long, update_time timestamp")
