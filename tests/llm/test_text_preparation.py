@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -261,3 +262,13 @@ def test_empty_vectors_and_pages_give_empty_results(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], DOCS), vocabulary).collect() == []
 
 
+
+
+def test_words_in_use_outlast_the_limit_of_remembered_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(vocabulary, encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    for text in ("one two three four", "one five", "one six seven eight", "one nine", "one two"):
+        ids, _ = words.of(pa.array([text]))
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert "one" in words and max(len(words), len(words.before)) <= 3 + 4  # the limit and the words of a text

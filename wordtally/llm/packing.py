@@ -25,10 +25,10 @@ from wordtally.sources.tables import read_table
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 #: Letters that lower-casing and composing leave as one letter each, then plain punctuation.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([.,;:!?]*)")
-#: Words remembered by a Python worker before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Words a Python worker remembers before it drops those not seen since it last did so.
+CACHED_WORDS = 200_000
 #: Bytes of text whose words are looked up at once.
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 21
 
 
 class WordIds(dict):
@@ -40,12 +40,15 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.before: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: str) -> bytes:
-        if plain := PLAIN_WORD.fullmatch(word):
+        if word in self.before:
+            ids = self.before[word]
+        elif plain := PLAIN_WORD.fullmatch(word):
             if plain[2]:
                 ids = self[plain[1]] + self[plain[2]]
             else:
@@ -63,6 +66,7 @@ class WordIds(dict):
         Words are split and numbered for the whole column; each distinct one is looked up once.
         """
         if len(self) > CACHED_WORDS:
+            self.before = dict(self)
             self.clear()
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
