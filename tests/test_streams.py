@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_resuming import T0 as T1, add_records
@@ -12,7 +14,10 @@ from wordtally.operators.counts import window_counts
 from wordtally.operators.tokens import tokenize
 from wordtally.plans import streams
 from wordtally.sources.files import file_line_rows, read_inbox, stream_inbox_once
+from wordtally.sources.topic import records_stream
+from wordtally.streaming.proctime import count_in_task, run_until_fired
 from wordtally.streaming.runner import run_available
+from wordtally.streaming.state import use_rocksdb
 from wordtally.streaming.tables import BucketedTable
 from wordtally.streaming.windows import open_windows
 
@@ -79,6 +84,25 @@ def test_late_rows_are_counted(spark, scratch):
     assert streams.dropped_rows(spark, f"{scratch}/run") == 1
 
 
+def test_words_are_counted_within_a_task():
+    words = [f"w{n % 7}" for n in range(100)]
+    batches = [pa.record_batch({"word": words[i : i + 9], "cnt": [1] * len(words[i : i + 9])}) for i in range(0, 100, 9)]
+    for held_rows, most in ((1000, 7), (20, 7), (10, 100)):
+        rows = [row for batch in count_in_task(batches, held_rows) for row in batch.to_pylist()]
+        totals = Counter()
+        for row in rows:
+            totals[row["word"]] += row["cnt"]
+        assert totals == Counter(words) and len(rows) <= most
+
+
+def test_arrival_windows_are_whole_or_fail(spark, scratch):
+    use_rocksdb(spark)
+    add_records(spark, f"{scratch}/t", [(0, 0, "a b")])
+    tokens = records_stream(spark, f"{scratch}/t/topic_records.parquet").select(F.decode("value", "UTF-8").alias("word"))
+    with pytest.raises(TimeoutError):
+        run_until_fired(tokens, f"{scratch}/out", f"{scratch}/checkpoint", 2000, timeout_s=0)
+
+
 def test_heavy_hitters_over_several_batches(spark, scratch):
     rng = random.Random(2)
     records, shares = [], {}
