@@ -180,6 +180,12 @@ def test_alert_sources(spark, base):
     assert_same_bag(spark_rows(topic.alert_sources(spark, base), ["word", "fired_at", "producer", "cnt", "share"]), want)
 
 
+def test_alert_sources_shuffles_records_once(spark, base):
+    sources = topic.alert_sources(spark, base)
+    sources.collect()
+    assert "ReusedExchange" in sources._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trending_words(spark, base):
     counts = brute.window_counts(base, 300)
     starts = {s for s, *_ in counts}

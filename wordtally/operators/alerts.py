@@ -55,7 +55,8 @@ def threshold_alerts(
 def alert_sources(counts: DataFrame, threshold: int = 10, times: int = 2) -> DataFrame:
     """Who sent the words that caused alerts: word, fired_at, producer, cnt and share, per alert and producer.
 
-    ``counts`` holds one row per word, window_end and producer.  Which windows
+    ``counts`` holds word, window_end, producer and cnt; counts in rows that
+    agree in the first three add up, so tokens may come one by one.  Which windows
     belong to an alert is only known once its last breach has come, so the
     counts per producer are joined to the windows of complete alerts.  ``cnt``
     covers all windows of the alert, and its shares sum to 1.

@@ -15,7 +15,7 @@ from wordtally.operators.counts import latest_per_key as latest_of
 from wordtally.operators.counts import union_all, window_counts, word_totals
 from wordtally.operators.scan import running_count as running_of
 from wordtally.operators.sketches import approx_distinct_per_window, heavy_hitters
-from wordtally.operators.tokens import drop_empty_names, keep_listed, route_by_prefix, tokenize
+from wordtally.operators.tokens import drop_empty_names, keep_listed, pair_with_one, route_by_prefix, tokenize
 from wordtally.operators.trends import rising_words
 from wordtally.plans.inputs import (
     MAIN_TOPIC,
@@ -123,7 +123,10 @@ def alert_sources(spark: SparkSession, base: str) -> DataFrame:
     """For every busy-word alert, the producers that sent the word and how much each contributed."""
     records = distinct_records(read_table(spark, base, "topic_records"), (MAIN_TOPIC,), columns=(*RECORD_COLUMNS, "key"))
     tokens = tokenize(record_lines(records, "key"), ["timestamp", "key"], position=False)
-    return sources_of(window_counts(tokens, "timestamp", "30 seconds", ["word", "key"]).withColumnRenamed("key", "producer"), THRESHOLD, TIMES)
+    # Counting per producer first would shuffle nearly every token once more, as few share word, window and producer.
+    ones = pair_with_one(tokens.select("word", F.window("timestamp", "30 seconds").end.alias("window_end"), F.col("key").alias("producer")))
+    # With the filter on all of them, both uses of the tokens read the same records, which are then shuffled once.
+    return sources_of(ones.where("word IS NOT NULL AND window_end IS NOT NULL"), THRESHOLD, TIMES)
 
 
 def trending_words(spark: SparkSession, base: str, size: str = "5 minutes") -> DataFrame:
