@@ -64,6 +64,16 @@ def test_late_records_count_in_windows_of_arrival_time(spark, scratch, sf):
     assert {r["word"]: r["n"] for r in counts.groupBy("word").agg(F.sum("cnt").alias("n")).collect()} == {"a": 360 + 2 + 1, "b": 1, "c": 360, "late": 1}
 
 
+def test_alerts_are_written_before_they_are_printed(spark, scratch, monkeypatch):
+    printed = []
+    monkeypatch.setattr(streams, "print_rows", lambda rows: printed.append((rows.inputFiles(), rows.collect())))
+    add_records(spark, scratch, LATER)
+    add_records(spark, scratch, [(90, 4 * 3600, "later")])
+    alerts = streams.busy_word_alerts(spark, scratch, run=f"{scratch}/run").collect()
+    assert alerts and sorted(map(str, alerts)) == sorted(str(row) for _, rows in printed for row in rows)
+    assert all(files for files, _ in printed)
+
+
 def test_every_alert_is_printed(spark, capsys):
     streams.print_rows(spark.createDataFrame([(f"word{i}",) for i in range(50)], "word string"))
     assert capsys.readouterr().out.split() == [f"word{i}" for i in range(50)]
