@@ -14,8 +14,8 @@ T0 = dt.datetime(2025, 3, 3)
 
 
 def add_records(spark, base, records):
-    """Append one file of made-up main-topic records, given as (offset, seconds, text)."""
-    rows = [(None, bytearray(text.encode()), "feed.main", 0, offset, T0 + dt.timedelta(seconds=s), 0) for offset, s, text in records]
+    """Append one file of made-up main-topic records, given as (offset, seconds, text); a text may be None."""
+    rows = [(None, None if text is None else bytearray(text.encode()), "feed.main", 0, offset, T0 + dt.timedelta(seconds=s), 0) for offset, s, text in records]
     spark.createDataFrame(rows, BUS_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/topic_records.parquet")
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_bag
 from tests.test_resuming import EARLY, LATER, T0, add_records
@@ -76,6 +77,33 @@ def test_the_fanout_goes_on_after_a_stop_between_two_sinks(spark, sf, scratch):
     assert found(streams.window_count_fanout(spark, base, run, topic)) == everything
 
 
+def counted(spark, monkeypatch, name):
+    """Count the rows that the step ``name`` of the jobs works out, each time it does."""
+    worked_out, step = spark.sparkContext.accumulator(0), getattr(streams, name)
+
+    def count(word):
+        worked_out.add(1)
+        return word
+
+    seen = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(streams, name, lambda *args: step(*args).withColumn("word", seen("word")))
+    return worked_out
+
+
+# Made-up records: a copy, an empty line, a line of spaces and a deletion marker among others; the last closes the windows of the first.
+ODD = EARLY + [EARLY[3], (30, 5, ""), (31, 6, "  "), (32, 7, None), (33, 9, " a"), (34, 9000, "a z"), (35, 9008, "")]
+
+
+def test_the_fanout_works_out_each_count_once(spark, sf, scratch, monkeypatch):
+    base = tables(spark, f"{scratch}/tables", sf)
+    add_records(spark, base, ODD)
+    still_open, latest = (counted(spark, monkeypatch, name) for name in ("open_windows", "_latest"))
+    result = found(streams.window_count_fanout(spark, base, f"{scratch}/run"))
+    assert result == expected((*r[:2], r[2] or "") for r in ODD)
+    assert still_open.value == 3  # a, z and the empty word
+    assert latest.value == 2 + 2  # a and b when their windows close, a and z at the end
+
+
 def test_ids_of_the_result_table_last(spark, sf, scratch):
     base, run = tables(spark, f"{scratch}/tables", sf), f"{scratch}/run"
     known = {}

window_count_fanout: read the open windows once

Symptom: the job read the counts still held in the stream's state eleven times and worked out each word's latest count anew for every step of the two stores.
Evidence: on 0.09 GB the state scan gave 29.2 million rows for 2.65 million windows, out of 36.8 million rows read in all.
Fix: the open windows and the latest counts are kept on disk while the sinks and the result use them, and dropped afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4176 -> 2135 s, shuffle 7.87 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 18.07 -> 3.02 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 678 -> 509 MB; at 6 GB of input CPU 7528 -> 5353 s, shuffle 28.18 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 36.69 -> 11.66 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 696 -> 525 MB; with hot keys, at 1 GB of input CPU 4660 -> 2149 s, shuffle 7.88 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 17.51 -> 3.02 GB, longest task 148 -> 8 s, peak JVM execution memory of a task 678 -> 509 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -342,16 +343,18 @@ def window_count_fanout(
         batch.persist()
         batch.show(truncate=False)
         topic.write(_count_records(batch), batch_id)
-        latest = _latest(batch)
+        latest = _latest(batch).persist(StorageLevel.DISK_ONLY)
         in_hash.write(latest, batch_id)
         in_table.write(latest, batch_id)
+        latest.unpersist()
         batch.unpersist()
 
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
     run_batches(counts, handle, f"{run}/checkpoint", "append")
 
-    still_open = open_windows(spark, f"{run}/checkpoint")
-    latest = _latest(still_open)
+    # Each of the results below looks at these rows again, so the state is read once and kept on disk meanwhile.
+    still_open = open_windows(spark, f"{run}/checkpoint").persist(StorageLevel.DISK_ONLY)
+    latest = _latest(still_open).persist(StorageLevel.DISK_ONLY)
     count = F.regexp_extract(F.decode("value", "UTF-8"), r" value:(\d+)$", 1).cast("long")
     published = topic.read().unionByName(_count_records(still_open)).groupBy(F.decode("key", "UTF-8").alias("word")).agg(
         F.count("*").alias("published"), F.sum(count).alias("total"))
@@ -359,7 +362,10 @@ def window_count_fanout(
     # Rows that share a name hold the same count once the word has been seen.
     stored = in_table.read_with(latest).groupBy(F.col("name").alias("word")).agg(
         F.max_by("cnt", "update_time").alias("stored_cnt"), F.max("update_time").alias("update_time"))
-    return _kept(published.where("word <> ''").join(fields, "word", "left").join(stored, "word", "left"), run)
+    result = _kept(published.where("word <> ''").join(fields, "word", "left").join(stored, "word", "left"), run)
+    latest.unpersist()
+    still_open.unpersist()
+    return result
 
 
 def busy_word_alerts(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
