@@ -1,5 +1,6 @@
 """Jobs that write to stores and topics: what they leave behind, stopped and run again."""
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
@@ -104,6 +105,19 @@ def test_the_fanout_works_out_each_count_once(spark, sf, scratch, monkeypatch):
     assert latest.value == 2 + 2  # a and b when their windows close, a and z at the end
 
 
+def test_the_result_table_takes_each_open_window_once(spark, scratch, monkeypatch):
+    base = f"{scratch}/tables"
+    add_records(spark, base, ODD)
+    at = T0 - dt.timedelta(days=1)
+    held = [(1, "a", 7, at), (2, "a", 8, at), (3, "other", 9, at), (4, "", 5, at), (5, "z", 6, T0 + dt.timedelta(days=1))]
+    spark.createDataFrame(held, "id long, name string, cnt long, update_time timestamp").write.parquet(f"{base}/word_store.parquet")
+    still_open = counted(spark, monkeypatch, "open_windows")
+    result = streams.latest_count_store_upsert(spark, base, run=f"{scratch}/run")
+    latest = {word: (n, T0 + dt.timedelta(seconds=end)) for word, (_, _, n, end) in expected((*r[:2], r[2] or "") for r in ODD).items()}
+    assert sorted(map(tuple, result.collect())) == [(1, "a", *latest["a"]), (2, "a", *latest["a"]), *held[2:], (6, "b", *latest["b"])]
+    assert still_open.value == 3  # a, z and the empty word
+
+
 def test_ids_of_the_result_table_last(spark, sf, scratch):
     base, run = tables(spark, f"{scratch}/tables", sf), f"{scratch}/run"
     known = {}

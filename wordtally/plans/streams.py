latest_count_store_upsert: read the open windows once

Symptom: merging the counts of windows still open into the result table read the stream's state again for each step of the merge.
Evidence: on 0.01 GB the state scan ran eight times and gave 3.59 million rows for 0.45 million windows, out of 4.42 million rows read in all.
Fix: each word's latest count among the open windows is worked out once, kept on disk while the merge uses it, and dropped afterwards; latest_count_hash and latest_count_kv_ttl share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2351 -> 1779 s, shuffle 5.21 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 2.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 238 MB; at 6 GB of input CPU 6534 -> 4854 s, shuffle 24.49 -> 21.19 GB, spill 0.00 -> 0.00 GB, read 26.90 -> 9.77 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2433 -> 2032 s, shuffle 5.21 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 2.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 273 -> 238 MB.

@@ -278,7 +278,11 @@ def _latest_into(spark: SparkSession, base: str, store: LatestCounts, run: str)
 
     counts = window_counts(_main_tokens(spark, base), "timestamp", "8 seconds")
     run_batches(counts, handle, f"{run}/checkpoint", "append")
-    return _kept(store.read_with(_latest(open_windows(spark, f"{run}/checkpoint"))), run)
+    # The merge looks at these counts again and again, so the state is read once and they are kept on disk meanwhile.
+    latest = _latest(open_windows(spark, f"{run}/checkpoint")).persist(StorageLevel.DISK_ONLY)
+    result = _kept(store.read_with(latest), run)
+    latest.unpersist()
+    return result
 
 
 def latest_count_hash(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
